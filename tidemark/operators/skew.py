@@ -1,0 +1,23 @@
+"""Hot-key detection.
+
+A value holding at least ``share`` of all rows is hot. There can be at most
+``1 / share`` such values, which is the proven bound that lets the caller broadcast or
+collect them. Counting is a partial aggregation (combined inside each task first), so a
+key holding a third of the rows costs no more than any other.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_values(df: DataFrame, key: str, share: float) -> list:
+    """Non-NULL values of ``key`` holding at least ``share`` of the rows; at most
+    ``floor(1 / share)`` values."""
+    if not 0 < share <= 1:
+        raise ValueError("share must be in (0, 1]")
+    total = df.agg(F.count(F.lit(1))).scalar()
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col("__n") >= F.lit(share) * total).select(key)
+    return [r[0] for r in hot.limit(int(1 / share) + 1).collect()]
