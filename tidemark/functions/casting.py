@@ -7,7 +7,8 @@ leniency.
 
 Timestamp text: ``YYYY-MM-DD``, then ``T`` or one space, then ``HH:MM:SS``, an optional
 fraction and an optional ``Z`` or ``+HH:MM``/``-HH:MM`` offset. Text without an offset
-is UTC. Anything else (slashes, a bare month, empty text) is NULL.
+is UTC. Hours run 00 to 23, minutes and seconds 00 to 59. Anything else (slashes, a bare
+month, empty text) is NULL.
 
 Integer text: optional surrounding white space, an optional sign, then decimal digits
 that fit in 64 bits. ``NaN``, a decimal point, an exponent, commas or letters give NULL.
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType, TimestampType
 
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 INTEGER_TEXT = r"^\s*[+-]?\d+\s*\z"
 OUTER_SPACE = r"^\s+|\s+\z"

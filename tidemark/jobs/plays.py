@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark import feeds, workspace
 from tidemark.functions.text import raw_string_projection as to_text_form
-from tidemark.jobs import LANDING_ROOT, play_lines
+from tidemark.jobs import LANDING_ROOT, landing_sql, play_lines
 from tidemark.operators.split import label_valid
 from tidemark.functions.rules import event_rule
 from tidemark.plans import plays
@@ -38,7 +38,8 @@ def typed_with_corrupt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_invalid_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every typed row once, with ``is_valid`` from the event rule (NULL is false)."""
-    return label_valid(typed_with_corrupt(spark, tables_dir), event_rule())
+    typed = typed_with_corrupt(spark, tables_dir).select(*feeds.PLAYS_FIELDS, "_corrupted", DAY)
+    return label_valid(typed, event_rule())
 
 
 def event_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,3 +142,81 @@ def partition_scan(spark: SparkSession, tables_dir: str, day: str = "2026-03-14"
     """One drop day read back from the raw table, pruned to that day's folder."""
     raw = plays_raw_landing(spark, tables_dir)
     return raw.where(F.col(DAY) == F.lit(day)).select(*feeds.PLAYS_FIELDS, DAY)
+
+
+# DuckDB statements of what the jobs above return, over the same tables.
+_F = ", ".join(feeds.PLAYS_FIELDS)
+
+JSON_SCAN_PERMISSIVE_SQL = f"""WITH {landing_sql.PARSED_PLAYS_CTE}
+SELECT snapshot_date, file_name, {_F} FROM parsed_plays"""
+
+JSON_CORRUPT_CAPTURE_SQL = f"""WITH {landing_sql.PARSED_PLAYS_CTE}
+SELECT snapshot_date, file_name, {_F}, _corrupted FROM parsed_plays"""
+
+TYPED_PLAYS_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
+SELECT {_F}, snapshot_date FROM typed_plays"""
+
+VALID_INVALID_SPLIT_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
+SELECT {_F}, _corrupted, snapshot_date, valid AS is_valid FROM typed_plays_checked"""
+
+EVENT_RULE_COUNTS_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
+SELECT snapshot_date,
+       count(*) AS total_rows,
+       count(*) FILTER (WHERE valid) AS valid_rows,
+       count(*) FILTER (WHERE NOT valid) AS invalid_rows,
+       count(*) FILTER (WHERE user_id IS NULL) AS null_user,
+       count(*) FILTER (WHERE ms_played IS NULL) AS null_ms_played,
+       count(*) FILTER (WHERE ms_played < 0) AS negative_ms_played
+FROM typed_plays_checked GROUP BY snapshot_date"""
+
+LATEST_PER_DAY_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
+SELECT {_F}, snapshot_date FROM clean_plays"""
+
+CLEAN_PLAYS_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
+SELECT {_F}, event_date, snapshot_date FROM clean_plays"""
+
+FIRST_DAY_CLEAN_PLAYS_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
+SELECT {_F}, event_date, snapshot_date FROM clean_plays
+WHERE snapshot_date = (SELECT min(snapshot_date) FROM play_lines)"""
+
+EVENT_DATES_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
+SELECT snapshot_date, play_id, played_at, event_date FROM clean_plays"""
+
+_LATE_CTE = """,
+late_plays AS (
+  SELECT *, CAST(date_diff('day', event_date, CAST(created_at AS DATE)) AS INTEGER) AS days_late
+  FROM clean_plays
+  WHERE played_at IS NOT NULL AND created_at IS NOT NULL AND event_date < CAST(created_at AS DATE)
+)"""
+
+LATE_PLAYS_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}{_LATE_CTE}
+SELECT snapshot_date, play_id, user_id, played_at, created_at, event_date, days_late FROM late_plays"""
+
+LATE_PLAYS_BY_LAG_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}{_LATE_CTE}
+SELECT snapshot_date, days_late, count(*) AS plays, CAST(sum(ms_played) AS BIGINT) AS ms_played_total
+FROM late_plays GROUP BY snapshot_date, days_late"""
+
+PLAYS_REJECTS_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
+SELECT {_F}, _corrupted, snapshot_date FROM typed_plays_checked WHERE NOT valid"""
+
+
+def _ts_text(c: str) -> str:
+    frac = f"((epoch_us({c}) % 1000000) + 1000000) % 1000000"
+    return (
+        f"CASE WHEN {c} IS NOT NULL THEN strftime({c}, '%Y-%m-%d %H:%M:%S') || "
+        f"CASE WHEN {frac} = 0 THEN '' ELSE '.' || rtrim(lpad(CAST({frac} AS VARCHAR), 6, '0'), '0') END END"
+    )
+
+
+CLEAN_PLAYS_TEXT_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
+SELECT play_id, user_id, content_id, device_id,
+       {_ts_text('played_at')} AS played_at,
+       {_ts_text('created_at')} AS created_at,
+       {_ts_text('updated_at')} AS updated_at,
+       CAST(ms_played AS VARCHAR) AS ms_played,
+       strftime(event_date, '%Y-%m-%d') AS event_date,
+       snapshot_date
+FROM clean_plays"""
+
+RAW_DAY_SQL = f"""WITH {landing_sql.PARSED_PLAYS_CTE}
+SELECT {_F}, snapshot_date FROM parsed_plays WHERE snapshot_date = '2026-03-14'"""

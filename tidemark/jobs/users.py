@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark import feeds, workspace
 from tidemark.functions.rules import USERS_REQUIRED, dimension_rule
 from tidemark.functions.time import utc_date
-from tidemark.jobs import LANDING_ROOT, user_dimension, user_lines
+from tidemark.jobs import LANDING_ROOT, landing_sql, user_dimension, user_lines
 from tidemark.operators import scd2
 from tidemark.plans import users
 from tidemark.sources import tables
@@ -227,3 +227,67 @@ def plan_tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return moved.groupBy(
         F.date_format(utc_date(F.col("changed_at")), "yyyy-MM").alias("month"), "old_plan_tier", "new_plan_tier"
     ).agg(F.count(F.lit(1)).alias("transitions"))
+
+
+# DuckDB statements of what the jobs above return, over the same tables.
+_U = "user_id, email, country, plan_tier, created_at, updated_at"
+_DIM = _U + ", valid_from, valid_to, is_current"
+
+EFFECTIVE_TIMES_SQL = f"""WITH {landing_sql.USERS_SNAPSHOT_CTES}
+SELECT {_U}, snapshot_date, coalesce(updated_at, created_at) AS effective_at FROM typed_users"""
+
+DIMENSION_RULE_COUNTS_SQL = f"""WITH {landing_sql.USERS_SNAPSHOT_CTES}
+SELECT snapshot_date,
+       count(*) AS total_rows,
+       count(*) FILTER (WHERE valid) AS valid_rows,
+       count(*) FILTER (WHERE NOT valid) AS invalid_rows,
+       count(*) FILTER (WHERE user_id IS NULL) AS null_user_id,
+       count(*) FILTER (WHERE email IS NULL) AS null_email,
+       count(*) FILTER (WHERE country IS NULL) AS null_country,
+       count(*) FILTER (WHERE plan_tier IS NULL) AS null_plan_tier,
+       count(*) FILTER (WHERE created_at IS NULL) AS null_created_at
+FROM typed_users_checked GROUP BY snapshot_date"""
+
+USERS_REJECTS_SQL = f"""WITH {landing_sql.USERS_SNAPSHOT_CTES}
+SELECT {_U}, _corrupted, snapshot_date FROM typed_users_checked WHERE NOT valid"""
+
+STORED_DIMENSION_SQL = f"SELECT {_DIM} FROM user_dimension"
+
+DIMENSION_SIDES_SQL = f"""SELECT {_DIM},
+       CASE WHEN is_current THEN 'current' ELSE 'history' END AS side
+FROM user_dimension"""
+
+_APPLY_0302 = "WITH " + landing_sql.USERS_SNAPSHOT_CTES + landing_sql.scd2_apply_ctes(SNAPSHOT_DAY)
+
+SNAPSHOT_LABELS_SQL = _APPLY_0302 + """
+SELECT user_id, label, plan_tier, country, current_plan_tier, current_country FROM labeled"""
+
+OPENED_VERSIONS_SQL = _APPLY_0302 + f"""
+SELECT {_DIM}, opened_on FROM opened"""
+
+UNCHANGED_VERSIONS_SQL = _APPLY_0302 + f"""
+SELECT {", ".join("c." + c for c in _DIM.split(", "))}
+FROM labeled l JOIN current_versions c ON l.user_id = c.user_id
+WHERE l.label = 'unchanged'"""
+
+UNIONED_VERSIONS_SQL = _APPLY_0302 + f"""
+SELECT {_DIM}, opened_on FROM stored
+UNION ALL
+SELECT {_DIM}, opened_on FROM opened"""
+
+RECHAINED_VERSIONS_SQL = _APPLY_0302 + f""",
+unioned AS (
+  SELECT {_DIM}, opened_on FROM stored UNION ALL SELECT {_DIM}, opened_on FROM opened
+)
+SELECT {_U}, valid_from, lead(valid_from) OVER w AS valid_to,
+       lead(valid_from) OVER w IS NULL AS is_current, opened_on
+FROM unioned
+WINDOW w AS (PARTITION BY user_id
+             ORDER BY valid_from ASC NULLS FIRST, opened_on ASC NULLS FIRST, is_current ASC NULLS FIRST)"""
+
+APPLIED_SNAPSHOT_SQL = landing_sql.scd2_applied_sql(SNAPSHOT_DAY)
+
+CLOSED_VERSIONS_SQL = _APPLY_0302 + f"""
+SELECT {_DIM}, opened_on FROM applied WHERE NOT opened AND was_current AND NOT is_current"""
+
+FIRST_DROP_APPLIED_SQL = landing_sql.scd2_applied_sql(FIRST_DAY)

@@ -25,6 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 BLANK_LINE = r"^\s*\z"
+# A JSON object or array: after outer white space it starts with { or [ and ends with } or ].
+# Guards against text after a complete value, which the JSON reader would otherwise ignore.
+CONTAINER_LINE = r"(?s)^\s*[\[{].*[}\]]\s*\z"
+# Strict JSON: no single-quoted names or strings, no bare NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def object_schema(fields: Sequence[str]) -> StructType:
@@ -33,8 +38,10 @@ def object_schema(fields: Sequence[str]) -> StructType:
 
 def parsed_objects(line: Column, fields: Sequence[str]) -> Column:
     """The objects of one line as ``array<struct>``; NULL when the line is not a JSON
-    object or an array of objects."""
-    return F.from_json(line, ArrayType(object_schema(fields)))
+    object or an array of objects (a ``null`` element makes the whole line broken)."""
+    objs = F.from_json(line, ArrayType(object_schema(fields)), STRICT_JSON)
+    whole = line.rlike(CONTAINER_LINE) & ~F.exists(objs, lambda o: o.isNull())
+    return F.when(whole, objs)
 
 
 def is_blank(line: Column) -> Column:
