@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark import feeds, workspace
-from tidemark.jobs import play_lines, user_dimension, user_lines
+from tidemark.jobs import landing_sql, play_lines, user_dimension, user_lines
 from tidemark.jobs.users import history
 from tidemark.operators import merge, scd2
 from tidemark.operators.asof import point_in_time_join
@@ -214,3 +214,77 @@ def users_absent_from_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).distinct()
     out = named.join(quarantined, [DAY, "user_id"], "left")
     return out.select(DAY, "user_id", "last_seen", F.coalesce("quarantined", F.lit(False)).alias("quarantined"))
+
+
+# DuckDB statements of what the jobs above return, over the same tables.
+_F = ", ".join(feeds.PLAYS_FIELDS)
+
+USER_PLAY_TOTALS_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
+SELECT user_id, count(*) AS plays, CAST(sum(ms_played) AS BIGINT) AS ms_played_total,
+       count(DISTINCT content_id) AS tracks, min(played_at) AS first_played,
+       max(played_at) AS last_played, count(DISTINCT event_date) AS active_days
+FROM clean_plays GROUP BY user_id"""
+
+TOP_TEN_CONTENT_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES},
+per AS (
+  SELECT event_date, content_id, count(*) AS plays, count(DISTINCT user_id) AS listeners
+  FROM clean_plays WHERE event_date IS NOT NULL AND content_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT event_date, CAST(rank AS INTEGER) AS rank, content_id, plays, listeners FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_date ORDER BY plays DESC, content_id ASC) AS rank FROM per
+) WHERE rank <= 10"""
+
+RESTATEMENTS_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES},
+pairs AS (
+  SELECT event_date, snapshot_date, count(*) AS plays_arrived
+  FROM clean_plays WHERE event_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT event_date, snapshot_date, plays_arrived,
+       CAST(sum(plays_arrived) OVER (PARTITION BY event_date ORDER BY snapshot_date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS plays_known
+FROM pairs"""
+
+LATEST_PLAYS_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
+SELECT {_F}, CAST(played_at AS DATE) AS event_date, snapshot_date FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY play_id
+    ORDER BY created_at DESC NULLS LAST, snapshot_date DESC,
+             {", ".join(f"{c} DESC NULLS LAST" for c in feeds.PLAYS_FIELDS if c != "play_id")}) AS pick
+  FROM typed_plays_checked WHERE valid AND play_id IS NOT NULL
+) WHERE pick = 1"""
+
+DIMENSION_DEFECTS_SQL = """WITH marked AS (
+  SELECT *, lead(valid_from) OVER w AS next_from, lead(1) OVER w IS NULL AS is_last
+  FROM user_dimension
+  WINDOW w AS (PARTITION BY user_id ORDER BY valid_from ASC NULLS FIRST, is_current ASC NULLS FIRST)
+), counted AS (
+  SELECT user_id, count(*) AS versions,
+         count(*) FILTER (WHERE is_current) AS current_versions,
+         count(*) FILTER (WHERE valid_to < valid_from) AS inverted,
+         count(*) FILTER (WHERE valid_to = valid_from) AS empty,
+         count(*) FILTER (WHERE CASE WHEN is_last THEN valid_to IS NOT NULL
+                                     ELSE valid_to IS DISTINCT FROM next_from END) AS broken_links,
+         count(*) FILTER (WHERE is_current IS DISTINCT FROM (valid_to IS NULL)) AS flag_mismatch
+  FROM marked GROUP BY user_id
+)
+SELECT * FROM counted
+WHERE current_versions <> 1 OR inverted > 0 OR empty > 0 OR broken_links > 0 OR flag_mismatch > 0"""
+
+ABSENT_USERS_SQL = f"""WITH {landing_sql.USERS_SNAPSHOT_CTES},
+drops AS (SELECT DISTINCT snapshot_date FROM user_lines),
+snap AS (SELECT DISTINCT snapshot_date, user_id FROM users_snapshot),
+sightings AS (
+  SELECT user_id, snapshot_date AS seen_day FROM snap
+  UNION ALL SELECT DISTINCT user_id, CAST(NULL AS VARCHAR) FROM user_dimension
+),
+known AS (
+  SELECT d.snapshot_date, s.user_id, max(s.seen_day) AS last_seen
+  FROM drops d JOIN sightings s ON s.seen_day IS NULL OR s.seen_day < d.snapshot_date
+  WHERE d.snapshot_date > (SELECT min(snapshot_date) FROM drops)
+  GROUP BY 1, 2
+)
+SELECT k.snapshot_date, k.user_id, k.last_seen,
+       EXISTS (SELECT 1 FROM typed_users_checked r WHERE NOT r.valid
+               AND r.snapshot_date = k.snapshot_date AND r.user_id = k.user_id) AS quarantined
+FROM known k
+WHERE NOT EXISTS (SELECT 1 FROM snap s WHERE s.snapshot_date = k.snapshot_date AND s.user_id = k.user_id)"""

@@ -29,6 +29,10 @@ INTEGER_PATTERN = r"\s*[+-]?\d+\s*"
 CONTAINER_PATTERN = r"(?s)\s*[\[{].*[}\]]\s*"
 PLAYS_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in feeds.PLAYS_FIELDS)
 USERS_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in feeds.USERS_FIELDS if c != "user_id")
+# Versions that agree on start, opening day and flag are ordered by their attributes.
+VERSION_TIE_COLUMNS = ("plan_tier", "country", "email", "created_at", "updated_at")
+VERSION_TIES_ASC = ", ".join(f"{c} ASC NULLS FIRST" for c in VERSION_TIE_COLUMNS)
+VERSION_TIES_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in VERSION_TIE_COLUMNS)
 
 
 def field_text(field: str, obj: str = "obj") -> str:
@@ -74,7 +78,10 @@ def parsed_cte(feed: str, lines_table: str, fields: Sequence[str]) -> str:
   WHERE NOT regexp_full_match(line, '\\s*')
 ),
 {feed}_kinds AS (
-  SELECT *, json_type(doc) AS kind, {not_all_objects} AS mixed FROM {feed}_docs
+  SELECT *, json_type(doc) AS kind, {not_all_objects} AS mixed,
+         doc IS NULL OR json_type(doc) NOT IN ('OBJECT', 'ARRAY')
+           OR (json_type(doc) = 'ARRAY' AND {not_all_objects}) AS broken
+  FROM {feed}_docs
 ),
 {feed}_objects AS (
   SELECT snapshot_date, file_name, line_no, doc AS obj, CAST(NULL AS VARCHAR) AS _corrupted
@@ -85,8 +92,7 @@ def parsed_cte(feed: str, lines_table: str, fields: Sequence[str]) -> str:
   FROM {feed}_kinds WHERE kind = 'ARRAY' AND NOT mixed
   UNION ALL
   SELECT snapshot_date, file_name, line_no, CAST(NULL AS JSON) AS obj, line AS _corrupted
-  FROM {feed}_kinds
-  WHERE kind IS NULL OR kind NOT IN ('OBJECT', 'ARRAY') OR (kind = 'ARRAY' AND mixed)
+  FROM {feed}_kinds WHERE broken
 ),
 parsed_{feed} AS (
   SELECT snapshot_date, file_name, line_no,
@@ -174,7 +180,8 @@ current_versions AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
       PARTITION BY user_id
-      ORDER BY valid_from DESC NULLS LAST, opened_on DESC NULLS LAST, is_current DESC NULLS LAST) AS pos
+      ORDER BY valid_from DESC NULLS LAST, opened_on DESC NULLS LAST, is_current DESC NULLS LAST,
+               {VERSION_TIES_DESC}) AS pos
     FROM stored
   ) WHERE pos = 1
 ),
@@ -207,7 +214,8 @@ kept AS (
       row_number() OVER w AS pos
     FROM candidates
     WINDOW w AS (PARTITION BY user_id
-                 ORDER BY valid_from ASC NULLS FIRST, opened_on ASC NULLS FIRST, is_current ASC NULLS FIRST)
+                 ORDER BY valid_from ASC NULLS FIRST, opened_on ASC NULLS FIRST, is_current ASC NULLS FIRST,
+                 {VERSION_TIES_ASC})
   )
   WHERE NOT (opened AND pos > 1 AND plan_tier IS NOT DISTINCT FROM prev_plan_tier
              AND country IS NOT DISTINCT FROM prev_country)
@@ -219,7 +227,8 @@ applied AS (
          opened_on, opened, was_current
   FROM kept
   WINDOW w AS (PARTITION BY user_id
-               ORDER BY valid_from ASC NULLS FIRST, opened_on ASC NULLS FIRST, is_current ASC NULLS FIRST)
+               ORDER BY valid_from ASC NULLS FIRST, opened_on ASC NULLS FIRST, is_current ASC NULLS FIRST,
+                 {VERSION_TIES_ASC})
 )"""
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark import feeds
 from tidemark.functions.casting import parse_integer_text, parse_timestamp_text
 from tidemark.functions.rules import event_failures, event_rule
-from tidemark.jobs import play_lines, user_lines
+from tidemark.jobs import landing_sql, play_lines, user_lines
 from tidemark.operators.split import is_true
 from tidemark.plans import plays, users
 from tidemark.sources.lines import is_blank, parsed_objects
@@ -287,3 +287,141 @@ def drop_volume_anomaly(
         F.when(enough, F.col("reject_z")).alias("reject_z"),
         F.coalesce(flag, F.lit(False)).alias("is_anomaly"),
     )
+
+
+# DuckDB statements of what the reports above return, over the same tables.
+_F = ", ".join(feeds.PLAYS_FIELDS)
+_PLAYS_AND_USERS = "WITH " + landing_sql.CLEAN_PLAYS_CTES + ",\n" + landing_sql.USERS_SNAPSHOT_CTES
+
+BROKEN_LINES_SQL = _PLAYS_AND_USERS + """
+SELECT 'plays' AS feed, snapshot_date, file_name, line_no, line, CAST(length(line) AS INTEGER) AS chars
+FROM plays_kinds WHERE broken
+UNION ALL
+SELECT 'users' AS feed, snapshot_date, file_name, line_no, line, CAST(length(line) AS INTEGER) AS chars
+FROM users_kinds WHERE broken"""
+
+
+def _drop_quality(feed: str, lines: str, typed: str, kept: str, late: str | None) -> str:
+    late_join = (
+        f"LEFT JOIN (SELECT snapshot_date, count(*) AS late_rows FROM {late} GROUP BY 1) lt USING (snapshot_date)"
+        if late
+        else ""
+    )
+    late_col = "coalesce(lt.late_rows, 0)" if late else "CAST(NULL AS BIGINT)"
+    return f"""SELECT '{feed}' AS feed, l.snapshot_date, l.lines, l.empty_lines,
+       coalesce(b.broken_lines, 0) AS broken_lines,
+       coalesce(p.parsed_rows, 0) AS parsed_rows,
+       coalesce(p.rejected_rows, 0) AS rejected_rows,
+       coalesce(k.kept_rows, 0) AS kept_rows,
+       coalesce(p.parsed_rows, 0) - coalesce(p.rejected_rows, 0) - coalesce(k.kept_rows, 0) AS duplicates_dropped,
+       {late_col} AS late_rows
+FROM (SELECT snapshot_date, count(*) AS lines,
+             count(*) FILTER (WHERE regexp_full_match(line, '\\s*')) AS empty_lines
+      FROM {lines} GROUP BY 1) l
+LEFT JOIN (SELECT snapshot_date, count(*) AS broken_lines FROM {feed}_kinds WHERE broken GROUP BY 1) b
+  USING (snapshot_date)
+LEFT JOIN (SELECT snapshot_date, count(*) AS parsed_rows, count(*) FILTER (WHERE NOT valid) AS rejected_rows
+           FROM {typed} GROUP BY 1) p USING (snapshot_date)
+LEFT JOIN (SELECT snapshot_date, count(*) AS kept_rows FROM {kept} GROUP BY 1) k USING (snapshot_date)
+{late_join}"""
+
+
+DROP_QUALITY_SQL = (
+    _PLAYS_AND_USERS
+    + """,
+late_plays AS (
+  SELECT * FROM clean_plays
+  WHERE played_at IS NOT NULL AND created_at IS NOT NULL AND event_date < CAST(created_at AS DATE)
+)
+"""
+    + _drop_quality("plays", "play_lines", "typed_plays_checked", "clean_plays", "late_plays")
+    + "\nUNION ALL\n"
+    + _drop_quality("users", "user_lines", "typed_users_checked", "users_snapshot", None)
+)
+
+
+def _field_names(feed: str, fields) -> str:
+    declared = ", ".join(f"'{f}'" for f in fields)
+    lowered = ", ".join(f"'{f.lower()}'" for f in fields)
+    values = ", ".join(f"('{f}')" for f in fields)
+    return f"""SELECT '{feed}' AS feed, t.snapshot_date, n.field_name,
+       coalesce(c.objects_with_field, 0) AS objects_with_field, t.objects_total,
+       n.field_name IN ({declared}) AS declared,
+       n.field_name NOT IN ({declared}) AND lower(n.field_name) IN ({lowered}) AS case_clash
+FROM (SELECT snapshot_date, count(*) AS objects_total FROM {feed}_objects WHERE obj IS NOT NULL GROUP BY 1) t
+JOIN (
+  SELECT DISTINCT snapshot_date, unnest(list_distinct(json_keys(obj))) AS field_name
+  FROM {feed}_objects WHERE obj IS NOT NULL
+  UNION
+  SELECT DISTINCT o.snapshot_date, d.field_name
+  FROM {feed}_objects o, (VALUES {values}) d(field_name) WHERE o.obj IS NOT NULL
+) n USING (snapshot_date)
+LEFT JOIN (
+  SELECT snapshot_date, field_name, count(*) AS objects_with_field FROM (
+    SELECT snapshot_date, unnest(list_distinct(json_keys(obj))) AS field_name
+    FROM {feed}_objects WHERE obj IS NOT NULL)
+  GROUP BY 1, 2
+) c USING (snapshot_date, field_name)"""
+
+
+FIELD_NAMES_SQL = (
+    _PLAYS_AND_USERS
+    + "\n"
+    + _field_names("plays", feeds.PLAYS_FIELDS)
+    + "\nUNION ALL\n"
+    + _field_names("users", feeds.USERS_FIELDS)
+)
+
+
+def _cast_failures(feed: str, columns: dict[str, str]) -> str:
+    parts = "\n  UNION ALL\n  ".join(
+        f"SELECT snapshot_date, '{c}' AS column_name, {c} AS text, ({typed}) IS NULL AS bad FROM parsed_{feed}"
+        for c, typed in columns.items()
+    )
+    return f"""SELECT '{feed}' AS feed, snapshot_date, column_name,
+       count(text) AS present, count(*) FILTER (WHERE text IS NOT NULL AND bad) AS failed
+FROM (
+  {parts}
+) GROUP BY snapshot_date, column_name"""
+
+
+CAST_FAILURES_SQL = (
+    _PLAYS_AND_USERS
+    + "\n"
+    + _cast_failures(
+        "plays",
+        {
+            **{c: landing_sql.timestamp_of(c) for c in ("played_at", "created_at", "updated_at")},
+            "ms_played": landing_sql.bigint_of("ms_played"),
+        },
+    )
+    + "\nUNION ALL\n"
+    + _cast_failures("users", {c: landing_sql.timestamp_of(c) for c in ("created_at", "updated_at")})
+)
+
+HOT_KEYS_SQL = f"""WITH {landing_sql.PARSED_PLAYS_CTE},
+total AS (SELECT count(*) AS n FROM parsed_plays),
+kv AS (
+  SELECT 'user_id' AS column_name, user_id AS value FROM parsed_plays
+  UNION ALL SELECT 'content_id', content_id FROM parsed_plays
+  UNION ALL SELECT 'device_id', device_id FROM parsed_plays
+)
+SELECT column_name, value, count(*) AS rows, count(*) / any_value(n) AS share
+FROM kv, total WHERE value IS NOT NULL
+GROUP BY column_name, value HAVING count(*) >= 0.01 * any_value(n)"""
+
+PLAY_ID_CONFLICTS_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
+SELECT play_id, count(*) AS rows,
+       count(DISTINCT (user_id, content_id, device_id, played_at, created_at, updated_at, ms_played)) AS versions,
+       count(DISTINCT snapshot_date) AS days, min(snapshot_date) AS first_day, max(snapshot_date) AS last_day
+FROM typed_plays_checked WHERE valid AND play_id IS NOT NULL
+GROUP BY play_id HAVING count(*) > 1"""
+
+REJECT_REASONS_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
+SELECT snapshot_date, play_id, user_id, ms_played, ms_played_text, _corrupted,
+       CASE WHEN _corrupted IS NOT NULL THEN ['corrupt_line']
+            ELSE list_sort(list_filter([
+              CASE WHEN ms_played IS NULL THEN 'ms_played_null' END,
+              CASE WHEN ms_played < 0 THEN 'ms_played_negative' END,
+              CASE WHEN user_id IS NULL THEN 'user_id_null' END], lambda x: x IS NOT NULL)) END AS reasons
+FROM typed_plays_checked WHERE NOT valid"""

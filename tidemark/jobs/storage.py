@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import feeds, workspace
-from tidemark.jobs import LANDING_ROOT, play_bronze, play_lines
+from tidemark.jobs import LANDING_ROOT, landing_sql, play_bronze, play_lines
 from tidemark.operators import merge
 from tidemark.plans import plays
 from tidemark.sources import declared, tables
@@ -183,3 +183,42 @@ def redrop_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sides.where(F.col("__new") != F.col("__old")).select(
         *KEY, F.when(F.col("__new") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("status")
     )
+
+
+# DuckDB statements of what the jobs above return, over the same tables.
+_F = ", ".join(feeds.PLAYS_FIELDS)
+_REDROP = "BETWEEN '2026-03-01' AND '2026-03-05'"
+
+STORED_RAW_PLAYS_SQL = "SELECT " + ", ".join(DECLARED_COLUMNS) + " FROM play_bronze"
+
+REDROP_IDENTITY_DIFF_SQL = f"""WITH {landing_sql.PARSED_PLAYS_CTE},
+new AS (
+  SELECT DISTINCT CAST(snapshot_date AS DATE) AS snapshot_date, {_F}, _corrupted
+  FROM parsed_plays WHERE snapshot_date {_REDROP}
+),
+old AS (
+  SELECT DISTINCT snapshot_date, {_F}, _corrupted
+  FROM play_bronze WHERE snapshot_date BETWEEN DATE '2026-03-01' AND DATE '2026-03-05'
+)
+SELECT *, 'added' AS status FROM (SELECT * FROM new EXCEPT SELECT * FROM old)
+UNION ALL
+SELECT *, 'removed' AS status FROM (SELECT * FROM old EXCEPT SELECT * FROM new)"""
+
+EXPORTED_PLAYS_SQL = f"""WITH {landing_sql.PARSED_PLAYS_CTE}
+SELECT snapshot_date, {_F} FROM parsed_plays WHERE _corrupted IS NULL"""
+
+REPLACED_CLEAN_DAYS_SQL = (
+    f"""WITH {landing_sql.PARSED_PLAYS_CTE},
+both_parsed AS (
+  SELECT strftime(snapshot_date, '%Y-%m-%d') AS snapshot_date, {_F}, _corrupted
+  FROM play_bronze WHERE snapshot_date NOT BETWEEN DATE '2026-03-01' AND DATE '2026-03-05'
+  UNION ALL
+  SELECT snapshot_date, {_F}, _corrupted FROM parsed_plays WHERE snapshot_date {_REDROP}
+),
+"""
+    + landing_sql.typed_plays_cte("both_parsed", "typed_both")
+    + ",\n"
+    + landing_sql.clean_plays_cte("typed_both_checked", "clean_both")
+    + f"""
+SELECT {_F}, event_date, snapshot_date FROM clean_both"""
+)

@@ -283,7 +283,8 @@ SELECT {_U}, valid_from, lead(valid_from) OVER w AS valid_to,
        lead(valid_from) OVER w IS NULL AS is_current, opened_on
 FROM unioned
 WINDOW w AS (PARTITION BY user_id
-             ORDER BY valid_from ASC NULLS FIRST, opened_on ASC NULLS FIRST, is_current ASC NULLS FIRST)"""
+             ORDER BY valid_from ASC NULLS FIRST, opened_on ASC NULLS FIRST, is_current ASC NULLS FIRST,
+                      {landing_sql.VERSION_TIES_ASC})"""
 
 APPLIED_SNAPSHOT_SQL = landing_sql.scd2_applied_sql(SNAPSHOT_DAY)
 

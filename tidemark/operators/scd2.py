@@ -53,11 +53,19 @@ def conform(dim: DataFrame, schema=feeds.DIMENSION_STORED_SCHEMA) -> DataFrame:
     return dim.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Final tie-break of versions that agree on start, opening day and flag: the attributes,
+# so that even a dimension holding exact duplicate intervals orders deterministically.
+TIE_BREAK = ("plan_tier", "country", "email", "created_at", "updated_at")
+
+
 def version_order(key: str = KEY) -> list[Column]:
+    """Ascending version order: valid_from, opened_on (NULL first), the stored
+    is_current (false first), then the attributes."""
     return [
         F.col("valid_from").asc_nulls_first(),
         F.col("opened_on").asc_nulls_first(),
         F.col("is_current").asc_nulls_first(),
+        *[F.col(c).asc_nulls_first() for c in TIE_BREAK],
     ]
 
 
@@ -84,6 +92,7 @@ def current_versions(dim: DataFrame, key: str = KEY) -> DataFrame:
         F.col("valid_from").desc_nulls_last(),
         F.col("opened_on").desc_nulls_last(),
         F.col("is_current").desc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in TIE_BREAK],
     )
     return dim.withColumn("__pos", F.row_number().over(w)).where(F.col("__pos") == 1).drop("__pos")
 
