@@ -3,15 +3,15 @@ tier within two weeks of a cut-off, from listening and history before the cut-of
 
 Features are per-user aggregates computed with Spark (partial aggregation, so the
 heaviest account costs no more than others); the model is Spark ML logistic regression
-trained on a hash-chosen half of the population and applied to all of it.
+(features standardised inside the fit) trained on a hash-chosen half of the population.
+Scoring applies the fitted intercept and coefficients as a column expression, so it runs
+in whole-stage codegen with no Python or vector UDF.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,16 +82,26 @@ def in_training_half(seed: int = 7):
     return (F.abs(F.xxhash64(F.lit(seed), F.col("user_id"))) % 2) == 0
 
 
+def fit_weights(train: DataFrame) -> tuple[float, list[float]]:
+    """Intercept and per-feature coefficients (original feature scale) of a logistic
+    regression fitted on ``train``."""
+    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(train)
+    model = LogisticRegression(
+        featuresCol="features", labelCol="label", regParam=0.05, maxIter=50, standardization=True
+    ).fit(assembled)
+    return float(model.intercept), [float(w) for w in model.coefficients.toArray()]
+
+
+def score_column(intercept: float, weights: list[float]):
+    """Probability of the positive class as a column expression over the features."""
+    margin = F.lit(intercept)
+    for name, w in zip(FEATURES, weights):
+        margin = margin + F.lit(w) * F.col(name)
+    return (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("score")
+
+
 def tier_upgrade_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One score in [0, 1] per free user at the cut-off."""
     data = training_frame(spark, tables_dir)
-    train = data.where(in_training_half())
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
-            StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, maxIter=50),
-        ]
-    ).fit(train)
-    scored = model.transform(data)
-    return scored.select("user_id", vector_to_array("probability")[1].alias("score"))
+    intercept, weights = fit_weights(data.where(in_training_half()))
+    return data.select("user_id", score_column(intercept, weights))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import workspace
-from tidemark.jobs import LANDING_ROOT, play_bronze, user_dimension
+from tidemark.jobs import LANDING_ROOT, landing_sql, play_bronze, user_dimension
 from tidemark.jobs.storage import landing_batch
 from tidemark.plans import plays, users
 from tidemark.sources import declared
@@ -68,3 +68,9 @@ def bronze_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = splays.read_lines_stream(spark, _source(tables_dir, "play_lines"), files_per_batch=1)
     splays.merge_into_declared(lines, landing_batch, name, f"{run}/staged", f"{run}/_checkpoint")
     return declared.read(spark, name)
+
+
+# DuckDB statement of the per-event-day totals the counting stream ends with.
+EVENT_DAY_TOTALS_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
+SELECT event_date, count(*) AS plays, CAST(sum(ms_played) AS BIGINT) AS ms_played_total
+FROM clean_plays WHERE event_date IS NOT NULL GROUP BY event_date"""
