@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.sources.lines import spread
+
 # Logical landing root written into ``source_file`` for rows built from lines tables.
 LANDING_ROOT = "/landing/raw"
 
@@ -20,11 +22,11 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def play_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "play_lines")
+    return spread(table(spark, tables_dir, "play_lines"))
 
 
 def user_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "user_lines")
+    return spread(table(spark, tables_dir, "user_lines"))
 
 
 def user_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Hot-key detection.
 
 A value holding at least ``share`` of all rows is hot. There can be at most
-``1 / share`` such values, which is the proven bound that lets the caller broadcast or
-collect them. Counting is a partial aggregation (combined inside each task first), so a
-key holding a third of the rows costs no more than any other.
+``1 / share`` such values, which is the proven bound that lets the caller replicate or
+collect them. Counting is one partial aggregation (combined inside each task first, so a
+key holding a third of the rows costs no more than any other): a rollup gives the count
+per value and the grand total together, and only the ``1 / share + 2`` largest counts
+(a distributed top-k) come back to the driver.
 """
 
 from __future__ import annotations
@@ -17,7 +19,14 @@ def hot_values(df: DataFrame, key: str, share: float) -> list:
     ``floor(1 / share)`` values."""
     if not 0 < share <= 1:
         raise ValueError("share must be in (0, 1]")
-    total = df.agg(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__n") >= F.lit(share) * total).select(key)
-    return [r[0] for r in hot.limit(int(1 / share) + 1).collect()]
+    counts = df.rollup(key).agg(
+        F.count(F.lit(1)).alias("__n"), F.grouping(key).alias("__total")
+    )
+    # the grand total is the largest count, so it is always among the top rows
+    top = counts.orderBy(F.col("__n").desc()).limit(int(1 / share) + 2).collect()
+    total = next(r["__n"] for r in top if r["__total"] == 1)
+    return [
+        r[key]
+        for r in top
+        if r["__total"] == 0 and r[key] is not None and r["__n"] >= share * total
+    ]

@@ -144,6 +144,23 @@ def seed_dimension(t: UserTables, dimension: DataFrame) -> None:
     t.store.write(scd2.conform(dimension), tag="base")
 
 
+def land_days(t: UserTables, lines: DataFrame, days: Sequence[str], landing_root: str) -> None:
+    """Replace the raw and reject users tables for ``days`` in one job each (every
+    named day is replaced, also when it comes out empty)."""
+    todays = lines.where(F.col(DAY).isin(list(days)))
+    tables.replace_days(raw_rows(todays, landing_root), t.raw_root, days)
+    stored = tables.read_table(t.spark, t.raw_root, RAW_STORED_SCHEMA).where(F.col(DAY).isin(list(days)))
+    tables.replace_days(rejects_from_typed(type_users(stored)), t.reject_root, days)
+
+
+def apply_landed_day(t: UserTables, day: str) -> None:
+    """Apply the snapshot of a landed raw day to the latest stored dimension and store
+    the result as a new version (never over the one read)."""
+    stored_day = tables.read_day(t.spark, t.raw_root, RAW_STORED_SCHEMA, day)
+    snap = snapshot_from_typed(type_users(stored_day))
+    t.store.write(scd2.apply_snapshot(t.store.read(), snap, day), tag=day)
+
+
 def build_history(
     t: UserTables,
     lines: DataFrame,
@@ -151,10 +168,16 @@ def build_history(
     days: Sequence[str] | None = None,
 ) -> DataFrame:
     """Fold every drop of ``lines`` (or ``days``), in ascending day order, into the
-    stored dimension. Raw and reject days are written per drop; the dimension is
-    replaced once per drop."""
-    for day in sorted(days if days is not None else drop_days(lines)):
-        load_day(t, lines, day, landing_root)
+    stored dimension.
+
+    The raw and reject tables get every drop day in one job each; the fold itself is
+    sequential (each drop applies to the previous result), so the dimension is
+    replaced once per drop, each version read back from storage, which also keeps the
+    lineage of every step short."""
+    ordered = sorted(days if days is not None else drop_days(lines))
+    land_days(t, lines, ordered, landing_root)
+    for day in ordered:
+        apply_landed_day(t, day)
     return t.store.read()
 
 

@@ -90,6 +90,18 @@ def parse_lines(
     return exploded.select(*out)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a lines table over the cluster's cores when its scan yields fewer input
+    partitions than that (a few large files can each be a single split), so the
+    parse, the heaviest per-row step, runs in parallel. A scan that already has at
+    least one split per core is returned unchanged, so large inputs never pay for an
+    extra shuffle."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def landing_path(root: str, feed: str, day: Column, file_name: Column) -> Column:
     """The landing path ``<root>/<feed>/<day>/<file_name>`` of a line's file."""
     return F.concat(F.lit(root.rstrip("/") + "/" + feed + "/"), day, F.lit("/"), file_name)
