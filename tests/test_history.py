@@ -1,6 +1,6 @@
 """The history jobs against a brute-force fold of the same drops.
 
-The fold (``history_reference``) applies the type-2 rules key by key in plain Python
+The fold (``brute_force_history``) applies the type-2 rules key by key in plain Python
 over snapshots built by DuckDB; every job whose result derives from the folded history
 is compared with the same derivation done by hand.
 """
@@ -12,7 +12,7 @@ from collections import Counter
 
 import pytest
 
-import history_reference as ref
+import brute_force_history as ref
 import oracle
 from tidemark.jobs import analytics, history_legacy, landing_sql, plays, streams, users
 
@@ -188,7 +188,7 @@ def test_original_semantics_lose_absent_users(spark, small, folded):
     it never holds more current versions than the fixed fold, and every key it keeps
     still has at most one current version."""
     _, rows = folded
-    legacy = history_legacy.users_history_reference_semantics(spark, small)
+    legacy = history_legacy.users_history_original_semantics(spark, small)
     current = Counter(r[0] for r in oracle.spark_rows(legacy.where("is_current").select("user_id")))
     assert all(n == 1 for n in current.values())
     assert sum(current.values()) <= sum(1 for v in _as_dicts(rows) if v["is_current"])

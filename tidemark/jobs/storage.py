@@ -1,4 +1,4 @@
-"""Jobs that exercise the storage contracts: declared table, merges, clustered and
+"""Jobs that exercise the storage behaviours: declared table, merges, clustered and
 partition-replacing writes, JSON export and re-drop comparison."""
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 A landing drop is a folder ``<feed>/<snapshot_date>/`` of JSON-lines files. Its lines
 can be kept as a table with one row per line: ``snapshot_date``, ``file_name``,
-``line_no`` and ``line``. Parsing follows the permissive JSON-lines contract:
+``line_no`` and ``line``. Parsing follows permissive JSON-lines rules:
 
 * an empty (or all white-space) line gives no row;
 * a JSON object gives one row, an array of objects one row per object, ``[]`` none;
