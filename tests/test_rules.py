@@ -251,3 +251,22 @@ def test_point_in_time_join_with_hot_key_split(spark):
     assert got[("cold", dt.datetime(2026, 1, 2))] is None
     assert got[("cold", dt.datetime(2026, 1, 3))] == "family"
     assert got[(" hot", dt.datetime(2026, 1, 6))] is None
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small):
+    from tidemark.jobs import plays, users
+
+    def rows():
+        return (
+            sorted(map(str, users.scd2_apply(spark, small).collect())),
+            sorted(map(str, plays.event_date(spark, small).collect())),
+            sorted(map(str, users.scd2_current_history(spark, small).collect())),
+        )
+
+    utc = rows()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        elsewhere = rows()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert elsewhere == utc

@@ -3,8 +3,9 @@ result does not depend on the session time zone."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType, TimestampNTZType, TimestampType
 
 SECONDS_PER_DAY = 86400
 
@@ -32,3 +33,21 @@ def effective_time(updated_at: Column | None = None, created_at: Column | None =
 def days_late(event_day: Column, created_at: Column) -> Column:
     """Calendar days from the event day to the UTC day the source recorded it."""
     return F.datediff(utc_date(created_at), event_day)
+
+
+def as_instant(col: Column, source: DataType, target: DataType) -> Column:
+    """Cast ``col`` from ``source`` to ``target``; a wall-clock timestamp
+    (``timestamp_ntz``) becoming an instant is read as UTC, whatever the session time
+    zone."""
+    if isinstance(source, TimestampNTZType) and isinstance(target, TimestampType):
+        return F.convert_timezone(F.lit("UTC"), F.current_timezone(), col).cast(TimestampType())
+    return col.cast(target)
+
+
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """``df`` projected to ``schema`` by name and cast to its types, wall-clock
+    timestamps read as UTC."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    return df.select(
+        *[as_instant(F.col(f.name), types[f.name], f.dataType).alias(f.name) for f in schema.fields]
+    )

@@ -15,6 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.time import utc_date
 from tidemark.jobs import play_lines
 from tidemark.jobs.users import history
 from tidemark.plans import plays
@@ -70,7 +71,7 @@ def training_frame(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, h
         population.join(listen, "user_id", "left")
         .join(hist, "user_id", "left")
         .join(label, "user_id", "left")
-        .withColumn("tenure_days", F.datediff(F.to_date(t0), F.to_date("__created")).cast("double"))
+        .withColumn("tenure_days", F.datediff(utc_date(t0), utc_date(F.col("__created"))).cast("double"))
     )
     fill = {c: 0.0 for c in FEATURES}
     return df.fillna(fill).fillna({"label": 0.0}).select(

@@ -14,6 +14,7 @@ from tidemark.jobs import LANDING_ROOT, landing_sql, play_bronze, play_lines
 from tidemark.operators import merge
 from tidemark.plans import plays
 from tidemark.sources import declared, tables
+from tidemark.functions.time import conform
 from tidemark.sources.lines import landing_path
 
 DAY = "snapshot_date"
@@ -99,7 +100,7 @@ def plays_declared_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the raw plays with each day's rows in their own folder and read back."""
     root = workspace.run_folder(spark, "clustered_write") + "/raw_plays"
-    tables.write_clustered(play_bronze(spark, tables_dir), root)
+    tables.write_clustered(conform(play_bronze(spark, tables_dir), feeds.PLAYS_DECLARED_SCHEMA), root)
     return spark.read.schema(feeds.PLAYS_DECLARED_SCHEMA).parquet(root).select(*DECLARED_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark import feeds, workspace
 from tidemark.functions.rules import USERS_REQUIRED, dimension_rule
+from tidemark.functions.time import conform as time_conform
 from tidemark.functions.time import utc_date
 from tidemark.jobs import LANDING_ROOT, landing_sql, user_dimension, user_lines
 from tidemark.operators import scd2
@@ -81,7 +82,7 @@ def _snapshot(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
 
 def scd2_current_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored version once, labelled 'current' or 'history'."""
-    return scd2.label_sides(user_dimension(spark, tables_dir))
+    return scd2.label_sides(time_conform(user_dimension(spark, tables_dir), feeds.DIMENSION_SCHEMA))
 
 
 def scd2_change_detect(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
 from tidemark import feeds
+from tidemark.functions.time import conform as time_conform
 
 KEY = "user_id"
 NEW, CHANGED, UNCHANGED = "new", "changed", "unchanged"
@@ -48,9 +49,9 @@ def with_opened_on(dim: DataFrame) -> DataFrame:
 
 
 def conform(dim: DataFrame, schema=feeds.DIMENSION_STORED_SCHEMA) -> DataFrame:
-    """Cast a dimension to the stored schema (adds ``opened_on`` when missing)."""
-    dim = with_opened_on(dim)
-    return dim.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Cast a dimension to the stored schema (adds ``opened_on`` when missing);
+    wall-clock timestamps are read as UTC."""
+    return time_conform(with_opened_on(dim), schema)
 
 
 # Final tie-break of versions that agree on start, opening day and flag: the attributes,

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark import feeds
+from tidemark.functions.time import conform
 
 # Column comments of the declared raw plays table, in declared order.
 COLUMN_COMMENTS = {
@@ -72,7 +74,8 @@ def insert(spark: SparkSession, name: str, batch: DataFrame) -> None:
     """Append ``batch`` to the declared table after checking its provenance."""
     check_provenance(batch)
     order = spark.table(name).columns
-    batch.select(*[F.col(c).cast(feeds.PLAYS_DECLARED_SCHEMA[c].dataType) for c in order]).write.insertInto(name)
+    declared_order = StructType([feeds.PLAYS_DECLARED_SCHEMA[c] for c in order])
+    conform(batch, declared_order).write.insertInto(name)
 
 
 def read(spark: SparkSession, name: str) -> DataFrame:

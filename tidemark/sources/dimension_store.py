@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark import feeds
+from tidemark.functions.time import conform
 from tidemark.sources import fs
 
 _VERSION = re.compile(r"^v(\d{6})-(.*)$")
@@ -57,7 +58,7 @@ class DimensionStore:
         taken = [int(m.group(1)) for m in map(_VERSION.match, fs.list_dirs(self.spark, self.root)) if m]
         number = max([last[0] if last else 0] + taken) + 1
         path = f"{self.root}/v{number:06d}-{tag or 'x'}"
-        conformed = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        conformed = conform(df, self.schema)
         conformed.write.mode("errorifexists").parquet(path)
         return path
 
