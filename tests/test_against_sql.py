@@ -55,6 +55,7 @@ CASES = [
     ("clustered_write", storage.clustered_write, storage.STORED_RAW_PLAYS_SQL),
     ("declared_table_load", storage.declared_table_load, storage.STORED_RAW_PLAYS_SQL),
     ("clean_partition_overwrite", storage.clean_partition_overwrite, storage.REPLACED_CLEAN_DAYS_SQL),
+    ("clean_plays_upsert", analytics.clean_plays_upsert, analytics.CUMULATIVE_PLAYS_SQL),
 ]
 
 

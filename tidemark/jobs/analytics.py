@@ -101,14 +101,14 @@ UPSERT_SCHEMA = StructType(feeds.CLEAN_PLAYS_SCHEMA.fields + [StructField("first
 def clean_plays_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A cumulative plays table keyed by play_id, upserted with each drop's clean rows
     in day order; each day's result is stored as a new version (which also cuts the
-    lineage)."""
+    lineage). The day filter reaches the lines scan, so each daily merge parses only
+    its own drop."""
     lines = play_lines(spark, tables_dir)
     clean = plays.clean_plays(lines).where(F.col("play_id").isNotNull())
     store = DimensionStore(spark, workspace.run_folder(spark, "clean_plays_upsert"), UPSERT_SCHEMA)
     for day in plays.landing_days(lines):
-        current = store.read()
         batch = clean.where(F.col(DAY) == F.lit(day))
-        store.write(merge.upsert_latest(current, batch, "play_id"), tag=day)
+        store.write(merge.upsert_latest(store.read(), batch, "play_id"), tag=day)
     return store.read()
 
 
@@ -288,3 +288,10 @@ SELECT k.snapshot_date, k.user_id, k.last_seen,
                AND r.snapshot_date = k.snapshot_date AND r.user_id = k.user_id) AS quarantined
 FROM known k
 WHERE NOT EXISTS (SELECT 1 FROM snap s WHERE s.snapshot_date = k.snapshot_date AND s.user_id = k.user_id)"""
+
+CUMULATIVE_PLAYS_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
+SELECT {_F}, event_date, snapshot_date, first_day FROM (
+  SELECT *, row_number() OVER (PARTITION BY play_id ORDER BY snapshot_date DESC) AS pick,
+         min(snapshot_date) OVER (PARTITION BY play_id) AS first_day
+  FROM clean_plays WHERE play_id IS NOT NULL
+) WHERE pick = 1"""
