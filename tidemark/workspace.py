@@ -1,8 +1,10 @@
 """Where jobs write their tables when the caller gives no location.
 
-Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``; each
-run takes a fresh sub-folder, so concurrent runs never collide and nothing stored is
-overwritten. The setting is read from the session and never invented here.
+Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir`` (or,
+when the session names none, under its ``spark.sql.warehouse.dir``, where its catalog
+tables live); each run takes a fresh sub-folder, so concurrent runs never collide and
+nothing stored is overwritten. Both settings are read from the session, never invented
+here.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root:
+        # tables then live beside the session's catalog tables, in its warehouse
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder every executor can reach"
