@@ -192,3 +192,34 @@ def test_original_semantics_lose_absent_users(spark, small, folded):
     current = Counter(r[0] for r in oracle.spark_rows(legacy.where("is_current").select("user_id")))
     assert all(n == 1 for n in current.values())
     assert sum(current.values()) <= sum(1 for v in _as_dicts(rows) if v["is_current"])
+
+
+def test_a_stopped_rebuild_loses_nothing(spark, small, folded, tmp_path, monkeypatch):
+    """A late drop's rebuild stops midway; readers keep the last complete history, and the
+    next drop brings all days in."""
+    from tidemark.jobs import user_dimension, user_lines
+    from tidemark.plans import users as plan
+
+    lines, base = user_lines(spark, small), user_dimension(spark, small)
+    days = plan.drop_days(lines)
+    t = plan.UserTables(spark, str(tmp_path))
+    plan.seed_dimension(t, base)
+    for day in [days[0], days[2]]:
+        plan.deliver_day(t, lines, day, "/landing", base)
+    before, apply = t.store.latest_path(), plan.apply_stored_day
+
+    def stops(tables, stored, day):
+        if day == days[1]:
+            raise RuntimeError("stopped for the test")
+        return apply(tables, stored, day)
+
+    monkeypatch.setattr(plan, "apply_stored_day", stops)
+    with pytest.raises(RuntimeError):
+        plan.deliver_day(t, lines, days[1], "/landing", base)
+    assert t.store.latest_path() == before
+    monkeypatch.undo()
+    for day in days[3:]:
+        plan.deliver_day(t, lines, day, "/landing", base)
+    con, expected = folded
+    assert t.applied_days() == days
+    assert Counter(oracle._norm(r) for r in map(tuple, t.store.read().select(*ref.COLUMNS).collect())) == Counter(oracle._norm(r) for r in expected)

@@ -101,7 +101,8 @@ def test_parse_lines_rules(spark):
     for r in rows:
         by_line.setdefault(r.line_no, []).append((r.play_id, r.ms_played, r._corrupted))
     assert by_line[1] == [("1", "120", None)]
-    assert 2 not in by_line and 3 not in by_line and 5 not in by_line
+    assert 2 not in by_line and 5 not in by_line
+    assert by_line[3] == [(None, None, "   ")]  # white space is a line like any other
     assert by_line[4] == [("2", None, None), ("3", None, None)]
     for broken in (6, 7, 9, 10, 11, 13):
         assert by_line[broken] == [(None, None, lines[broken - 1][3])]
@@ -227,7 +228,7 @@ def test_scd2_same_start_ties_on_opening_day(spark):
     assert [(r.plan_tier, r.valid_to, r.is_current) for r in rows] == [("free", T0, False), ("student", None, True)]
 
 
-def test_point_in_time_join_with_hot_key_split(spark):
+def test_point_in_time_join(spark):
     versions = spark.createDataFrame(
         [
             ("hot", "free", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 5)),
@@ -241,10 +242,8 @@ def test_point_in_time_join_with_hot_key_split(spark):
     events += [("cold", dt.datetime(2026, 1, 2)), ("cold", dt.datetime(2026, 1, 3)), (None, dt.datetime(2026, 1, 3))]
     events += [(" hot", dt.datetime(2026, 1, 6)), ("hot", None)]
     ev = spark.createDataFrame(events, "user_id string, played_at timestamp")
-    split = point_in_time_join(ev, versions, "user_id", "played_at", ["plan_tier"], hot_share=0.05)
-    plain = point_in_time_join(ev, versions, "user_id", "played_at", ["plan_tier"], hot_share=None)
-    assert split.count() == ev.count()
-    assert sorted(map(str, split.collect())) == sorted(map(str, plain.collect()))
+    plain = point_in_time_join(ev, versions, "user_id", "played_at", ["plan_tier"])
+    assert plain.count() == ev.count()
     got = {(r.user_id, r.played_at): r.plan_tier for r in plain.collect()}
     assert got[("hot", dt.datetime(2026, 1, 4))] == "free"
     assert got[("hot", dt.datetime(2026, 1, 5))] == "premium"
@@ -270,3 +269,66 @@ def test_results_do_not_depend_on_session_time_zone(spark, small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert elsewhere == utc
+
+
+def test_no_part_of_a_line_is_lost(spark):
+    """Line texts made up for the test; each broken one must come back whole."""
+    broken = [
+        '{"play_id":"a"}{"play_id":"b"}', '{"play_id":"a"} junk}', '[{"play_id":"a"}][{"play_id":"b"}]', '{"play_id":"a"},{"play_id":"b"}',
+        '{"play_id":"a"},"~"],[', "   ", "7", '"text"', '{"ms_played":007}', "{'play_id':'a'}", '{"play_id":"a"', '{"play_id":"a"}]',
+    ]
+    good = {
+        '{"ms_played":1.50}': "1.50", '{"ms_played":1e3}': "1e3", '{"ms_played":-0}': "-0", ' {"ms_played": 12 } ': "12",
+        '{"ms_played":"a 7, \\" 8"}': 'a 7, " 8', '{"ms_played":true}': "true", '{"other":[1,{"x":2.0}],"ms_played":3}': "3", '{"ms_played":null}': None,
+    }
+    lines = [("2026-03-01", "f", i, x) for i, x in enumerate([*broken, *good, "", "[]"])]
+    rows = parse_lines(spark.createDataFrame(lines, LINES), ["play_id", "ms_played"], position=True).collect()
+    by_line = {r.line_no: r for r in rows}
+    assert [by_line[i]._corrupted for i in range(len(broken))] == broken
+    assert all(by_line[i].play_id is None and by_line[i].ms_played is None for i in range(len(broken)))
+    assert [by_line[len(broken) + i].ms_played for i in range(len(good))] == list(good.values())
+    assert all(by_line[len(broken) + i]._corrupted is None for i in range(len(good)))
+    assert len(rows) == len(broken) + len(good)
+
+
+def test_days_of_far_times_and_repeated_hours(spark):
+    from tidemark.functions.time import as_instant, utc_date
+    from pyspark.sql.types import TimestampNTZType, TimestampType
+
+    times = ["2330-01-01T23:59:59.999999Z", "9999-12-31T23:59:59.999999Z", "1969-12-31T23:59:59.999999Z", "1970-01-01T00:00:00Z"]
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    got = [r[0] for r in df.select(utc_date(F.col("t").cast("timestamp")).cast("string")).collect()]
+    assert got == [t[:10] for t in times]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:  # 06:30 UTC is 01:30 local for the first time that night, 07:30 for the second
+        wall = spark.sql("select timestamp_ntz'2026-11-01 06:30:00' a, timestamp_ntz'2026-11-01 07:30:00' b")
+        seconds = [F.unix_seconds(as_instant(F.col(c), TimestampNTZType(), TimestampType())) for c in "ab"]
+        assert [x % 86400 for x in wall.select(*seconds).first()] == [23400, 27000]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_days_are_written_in_few_files(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("id", "concat('2026-03-0', id % 4 + 1) as snapshot_date").repartition(40)
+    assert len(tables.replace_days(rows, str(tmp_path / "t"))) == 4
+    assert len(list((tmp_path / "t").rglob("*.parquet"))) <= 8
+
+
+def test_forgetful_history_rows(spark):
+    from tidemark.operators.scd2_legacy import forgetful_apply
+
+    old = [("absent", "NL", "free"), ("same", "NL", "free"), ("moved", "NL", "free"), ("unknown", None, "free")]
+    schema = "user_id string, country string, plan_tier string, valid_from timestamp, valid_to timestamp, is_current boolean"
+    dim = spark.createDataFrame([(*v, T0, None, True) for v in old] + [("absent", "DE", "free", T0 - dt.timedelta(9), T0, False)], schema)
+    later = T0 + dt.timedelta(5)
+    new = [("same", "NL", "free"), ("moved", "DE", "free"), ("unknown", "NL", "free"), ("new", "FR", "free")]
+    snap = spark.createDataFrame([(*v, later) for v in new], "user_id string, country string, plan_tier string, effective_at timestamp")
+    got = forgetful_apply(dim, snap, attributes=["user_id", "country", "plan_tier"], tracked=["country", "plan_tier"])
+    assert {(r.user_id, r.country, r.valid_from, r.valid_to, r.is_current) for r in got.collect()} == {
+        ("absent", "DE", T0 - dt.timedelta(9), None, True),
+        ("same", "NL", T0, None, True),
+        ("moved", "NL", T0, later, False),
+        ("moved", "DE", later, None, True),
+        ("new", "FR", later, None, True),
+    }

@@ -12,7 +12,9 @@ SECONDS_PER_DAY = 86400
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar day of an instant; NULL for NULL."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / (SECONDS_PER_DAY * 1_000_000)).cast("int"))
+    micros, day = F.unix_micros(ts), F.lit(SECONDS_PER_DAY * 1_000_000)
+    # the part of the day is taken off first, so that the division is exact
+    return F.date_from_unix_date(F.round((micros - F.pmod(micros, day)) / day).cast("int"))
 
 
 def event_date(played_at: Column | None = None) -> Column:
@@ -40,7 +42,8 @@ def as_instant(col: Column, source: DataType, target: DataType) -> Column:
     (``timestamp_ntz``) becoming an instant is read as UTC, whatever the session time
     zone."""
     if isinstance(source, TimestampNTZType) and isinstance(target, TimestampType):
-        return F.convert_timezone(F.lit("UTC"), F.current_timezone(), col).cast(TimestampType())
+        # not by way of local time, in which an hour repeats when clocks are set back
+        return F.concat(col.cast("string"), F.lit("Z")).cast(TimestampType())
     return col.cast(target)
 
 

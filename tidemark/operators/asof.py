@@ -5,12 +5,9 @@ version (``valid_to`` NULL) has no end and empty intervals match nothing. Events
 every row (left join); versions are assumed not to overlap, so at most one matches.
 
 The join is an equi-join on the key plus a range condition, which Spark plans as a
-shuffle (sort-merge) join on the key. A key carrying a large share of the events would
-put that share in one task, so hot keys are salted: each hot event gets a salt in
-``[0, salts)`` from a hash of its columns (stable across task retries) and each hot
-key's versions are replicated once per salt, so the hot key's events spread over
-``salts`` tasks. Cold keys keep salt 0 and are not replicated. The replicated side is
-bounded: at most ``1 / hot_share`` hot keys times their versions times ``salts``.
+shuffle (sort-merge) join on the key. A key that holds a large share of the events makes a
+large partition, which adaptive execution (``spark.sql.adaptive.skewJoin.enabled``, on by
+default) splits over several tasks; the few versions of its users are read by each of them.
 """
 
 from __future__ import annotations
@@ -20,10 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.skew import hot_values
-
-SALT = "__salt"
-
 
 def point_in_time_join(
     events: DataFrame,
@@ -33,30 +26,17 @@ def point_in_time_join(
     carry: Sequence[str],
     start: str = "valid_from",
     end: str = "valid_to",
-    hot_share: float | None = 0.01,
-    salts: int | None = None,
 ) -> DataFrame:
     """``events`` with the ``carry`` columns (and ``start``) of the matching version.
 
-    ``carry`` columns come back as named; ``start`` as ``version_<start>``. Keys
-    holding at least ``hot_share`` of the events are salted over ``salts`` tasks
-    (default: the cluster's default parallelism)."""
+    ``carry`` columns come back as named; ``start`` as ``version_<start>``."""
     ver = versions.where(F.col(end).isNull() | (F.col(start) < F.col(end))).select(
         F.col(key).alias("__v_key"), F.col(start), F.col(end), *[F.col(c) for c in carry]
     )
     out_cols = [F.col(c) for c in events.columns] + [F.col(c) for c in carry] + [
         F.col(start).alias("version_" + start)
     ]
-    hot = hot_values(events, key, hot_share) if hot_share else []
-    if hot:
-        n = salts or max(2, events.sparkSession.sparkContext.defaultParallelism)
-        row_hash = F.xxhash64(*[F.col(c) for c in events.columns])
-        events = events.withColumn(SALT, F.when(F.col(key).isin(hot), F.pmod(row_hash, F.lit(n))).otherwise(0))
-        replicas = F.when(F.col("__v_key").isin(hot), F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-        ver = ver.withColumn(SALT, F.explode(F.coalesce(replicas, F.array(F.lit(0).cast("long")))))
     cond = (events[key] == ver["__v_key"]) & (ver[start] <= events[ts]) & (
         ver[end].isNull() | (events[ts] < ver[end])
     )
-    if hot:
-        cond = cond & (events[SALT] == ver[SALT])
     return events.join(ver, cond, "left").select(*out_cols)

@@ -160,6 +160,7 @@ def load_days(
     """
     spark = lines.sparkSession
     days = list(days) if days is not None else landing_days(lines)
+    lines = lines.where(F.col(DAY).isin(days))
     tables.replace_days(raw_rows(lines, landing_root), raw_root, days)
     stored = tables.read_table(spark, raw_root, RAW_STORED_SCHEMA).where(F.col(DAY).isin(days))
     typed = type_plays(stored)

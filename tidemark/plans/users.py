@@ -12,6 +12,7 @@ job and its result is written as a complete version, which also cuts the lineage
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,8 +112,8 @@ class UserTables:
         return tables.read_table(self.spark, self.reject_root, feeds.USERS_REJECT_SCHEMA)
 
     def applied_days(self) -> list[str]:
-        """Drop days already folded into the dimension, from the version tags."""
-        return sorted(tag for _, tag, _ in self.store.versions() if tag[:1].isdigit())
+        """Drop days already folded into the latest dimension."""
+        return self.store.applied_days()
 
 
 def land_day(t: UserTables, lines: DataFrame, day: str, landing_root: str) -> DataFrame:
@@ -190,17 +191,29 @@ def deliver_day(
 ) -> DataFrame:
     """Deliver one drop that may arrive out of day order.
 
-    The raw day is always stored first. A drop newer than every applied one is folded
-    in directly; an older one triggers a rebuild: the base dimension, then every
-    landed raw day folded in day order."""
-    applied = t.applied_days()
-    stored_day = land_day(t, lines, day, landing_root)
-    if not applied or day > max(applied):
-        return apply_stored_day(t, stored_day, day)
-    landed = sorted(
-        r[0] for r in t.read_raw().select(DAY).distinct().collect()
-    )
-    seed_dimension(t, base_dimension)
-    for d in landed:
-        apply_stored_day(t, tables.read_day(t.spark, t.raw_root, RAW_STORED_SCHEMA, d), d)
+    The raw day is always stored first; then the dimension catches up with the raw table."""
+    land_day(t, lines, day, landing_root)
+    catch_up(t, [day], base_dimension)
     return t.store.read()
+
+
+def catch_up(t: UserTables, arrived: Sequence[str], base_dimension: DataFrame) -> None:
+    """Bring the dimension up to the landed raw days, of which ``arrived`` are new or replaced.
+
+    Days newer than every applied one are folded in directly, in order. Any other change
+    rebuilds the history from ``base_dimension`` in a folder of its own, and only the finished
+    dimension is published. If that stops midway, readers still see the last complete version,
+    and the landed day that it lacks makes the next call rebuild again."""
+    stored = tables.read_table(t.spark, t.raw_root, RAW_STORED_SCHEMA)
+    landed, applied = drop_days(stored), t.applied_days()
+    pending = [d for d in landed if d not in applied]
+    if not set(arrived) & set(applied) and (not applied or not pending or pending[0] > applied[-1]):
+        for day in pending:
+            apply_stored_day(t, stored.where(F.col(DAY) == F.lit(day)), day)
+        return
+    staged = UserTables(t.spark, f"{t.store.root}-rebuild-{uuid.uuid4().hex[:12]}")
+    staged.reject_root = t.reject_root
+    seed_dimension(staged, base_dimension)
+    for day in landed:
+        apply_stored_day(staged, stored.where(F.col(DAY) == F.lit(day)), day)
+    t.store.write(staged.store.read(), tag=landed[-1], days=landed)

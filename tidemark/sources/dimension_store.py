@@ -9,6 +9,7 @@ readable and complete. Readers take the highest-numbered folder with Spark's
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,14 +52,31 @@ class DimensionStore:
         last = self.latest()
         return last[2] if last else None
 
-    def write(self, df: DataFrame, tag: str = "") -> str:
-        """Store ``df`` as a new version; returns its path."""
+    def applied_days(self) -> list[str]:
+        """The drop days that the latest complete version holds, in order."""
+        last = self.latest()
+        lineage = f"{self.root}/_days/{last[2].rsplit('/', 1)[1]}" if last else ""
+        if not last or not fs.exists(self.spark, lineage):
+            return []
+        return sorted(r.day for r in self.spark.read.schema("day string").parquet(lineage).collect())
+
+    def write(self, df: DataFrame, tag: str = "", days: Sequence[str] | None = None) -> str:
+        """Store ``df`` as a new version; returns its path.
+
+        ``days`` are the drop days it holds; by default those of the version before, and
+        ``tag`` if that names a day. They are stored first, so a complete version always
+        knows its days; ``base`` starts anew."""
+        if days is None:
+            days = [] if tag == "base" else self.applied_days()
+            days = sorted({*days, tag} if tag[:1].isdigit() else days)
         last = self.latest()
         # also skip numbers of unfinished versions so a retry never reuses their folder
         taken = [int(m.group(1)) for m in map(_VERSION.match, fs.list_dirs(self.spark, self.root)) if m]
         number = max([last[0] if last else 0] + taken) + 1
         path = f"{self.root}/v{number:06d}-{tag or 'x'}"
         conformed = conform(df, self.schema)
+        listed = self.spark.createDataFrame([(d,) for d in days], "day string")
+        listed.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_days/{path.rsplit('/', 1)[1]}")
         conformed.write.mode("errorifexists").parquet(path)
         return path
 

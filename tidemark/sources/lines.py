@@ -4,9 +4,10 @@ A landing drop is a folder ``<feed>/<snapshot_date>/`` of JSON-lines files. Its
 can be kept as a table with one row per line: ``snapshot_date``, ``file_name``,
 ``line_no`` and ``line``. Parsing follows permissive JSON-lines rules:
 
-* an empty (or all white-space) line gives no row;
+* an empty line gives no row;
 * a JSON object gives one row, an array of objects one row per object, ``[]`` none;
-* any other line (truncated object, exporter junk, a bare scalar) gives one row with
+* any other line (white space, a truncated object, exporter junk, a bare scalar, or
+  anything after a complete value) gives one row with
   every field NULL and the whole line text in ``_corrupted``;
 * a string value gives its decoded text untouched; a number or boolean its literal
   text; NULL, an absent field or a name spelt in another case gives NULL; unknown
@@ -24,10 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-BLANK_LINE = r"^\s*\z"
-# A JSON object or array: after outer white space it starts with { or [ and ends with } or ].
-# Guards against text after a complete value, which the JSON reader would otherwise ignore.
-CONTAINER_LINE = r"(?s)^\s*[\[{].*[}\]]\s*\z"
+# A number outside strings, after what stands before it. Possessive, so linear in the line.
+BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 # Strict JSON: no single-quoted names or strings, no bare NaN or Infinity.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -36,16 +35,28 @@ def object_schema(fields: Sequence[str]) -> StructType:
     return StructType([StructField(f, StringType(), True) for f in fields])
 
 
+def is_one_value(line: Column) -> Column:
+    """True when the whole line is a single JSON value. The JSON reader ignores what follows
+    a complete value, so the line is read as the first of two elements: only if it ends
+    where its value ends does the second one stay in place."""
+    pair = F.from_json(F.concat(F.lit("["), line, F.lit(f',"{END_MARK}"]')), ArrayType(StringType()), STRICT_JSON)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == END_MARK), F.lit(False))
+
+
 def parsed_objects(line: Column, fields: Sequence[str]) -> Column:
     """The objects of one line as ``array<struct>``; NULL when the line is not a JSON
-    object or an array of objects (a ``null`` element makes the whole line broken)."""
-    objs = F.from_json(line, ArrayType(object_schema(fields)), STRICT_JSON)
-    whole = line.rlike(CONTAINER_LINE) & ~F.exists(objs, lambda o: o.isNull())
-    return F.when(whole, objs)
+    object or an array of objects (a ``null`` element makes the whole line broken).
+
+    Numbers are quoted before the fields are read, so that they keep the text they were
+    written with; whether a line is valid is judged on the line itself."""
+    kind = ArrayType(object_schema(fields))
+    quoted = F.regexp_replace(line, BARE_NUMBER, '$1"$2"')
+    objs = F.from_json(F.when(line.rlike(r"^\s*[\[{]") & is_one_value(line), quoted), kind, STRICT_JSON)
+    return F.when(~F.exists(objs, lambda o: o.isNull()), objs)
 
 
 def is_blank(line: Column) -> Column:
-    return line.rlike(BLANK_LINE)
+    return line == ""
 
 
 def is_broken(line: Column, fields: Sequence[str] = ("_",)) -> Column:
@@ -90,18 +101,6 @@ def parse_lines(
     return exploded.select(*out)
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread a lines table over the cluster's cores when its scan yields fewer input
-    partitions than that (a few large files can each be a single split), so the
-    parse, the heaviest per-row step, runs in parallel. A scan that already has at
-    least one split per core is returned unchanged, so large inputs never pay for an
-    extra shuffle."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores)
-
-
 def landing_path(root: str, feed: str, day: Column, file_name: Column) -> Column:
     """The landing path ``<root>/<feed>/<day>/<file_name>`` of a line's file."""
     return F.concat(F.lit(root.rstrip("/") + "/" + feed + "/"), day, F.lit("/"), file_name)

@@ -54,7 +54,8 @@ def replace_days(df: DataFrame, root: str, days: Iterable[str] | None = None) ->
     """
     spark = df.sparkSession
     seen = Observation("days_written")
-    observed = df.observe(seen, F.collect_set(F.col(DAY)).alias("days"))
+    # each day's rows meet in a few tasks, whatever the number of tasks that made them
+    observed = df.hint("rebalance", DAY).observe(seen, F.collect_set(F.col(DAY)).alias("days"))
     (
         observed.write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")

@@ -17,28 +17,16 @@ def maintain_history(
 ) -> None:
     """Apply users extracts to the dimension as they arrive, one drop at a time.
 
-    A micro-batch carries whole drops (a drop's files are published together), so
-    each drop in the batch is complete. Its raw rows are stored per batch, then the
-    drops are applied in day order: a drop newer than every applied one is folded in;
-    an older one (late delivery) triggers a rebuild from the base dimension and every
-    stored raw day. Re-applying an applied drop changes nothing."""
+    Micro-batches only store raw rows, as a drop's files may be spread over several of them.
+    Once everything that has arrived is stored, the drops are applied in day order; a late or
+    repeated one rebuilds the history. Re-applying an applied drop changes nothing."""
+    arrived: set[str] = set()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        days = sorted(r[0] for r in batch.select(DAY).distinct().collect())
-        if not days:
-            return
-        write_batch_days(users.raw_rows(batch, landing_root), t.raw_root, batch_id)
-        for day in days:
-            applied = t.applied_days()
-            stored = tables.read_table(spark, t.raw_root, users.RAW_STORED_SCHEMA)
-            if not applied or day > max(applied):
-                users.apply_stored_day(t, stored.where(F.col(DAY) == F.lit(day)), day)
-                continue
-            users.seed_dimension(t, base_dimension)
-            landed = sorted(r[0] for r in stored.select(DAY).distinct().collect())
-            for d in landed:
-                users.apply_stored_day(t, stored.where(F.col(DAY) == F.lit(d)), d)
+        days = users.drop_days(batch)
+        if days:
+            arrived.update(days)
+            write_batch_days(users.raw_rows(batch, landing_root), t.raw_root, batch_id)
 
     q = (
         lines.writeStream.foreachBatch(process)
@@ -47,3 +35,4 @@ def maintain_history(
         .start()
     )
     run_to_end(q)
+    users.catch_up(t, sorted(arrived), base_dimension)
