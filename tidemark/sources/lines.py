@@ -39,8 +39,10 @@ def is_one_value(line: Column) -> Column:
     """True when the whole line is a single JSON value. The JSON reader ignores what follows
     a complete value, so the line is read as the first of two elements: only if it ends
     where its value ends does the second one stay in place."""
-    pair = F.from_json(F.concat(F.lit("["), line, F.lit(f',"{END_MARK}"]')), ArrayType(StringType()), STRICT_JSON)
-    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == END_MARK), F.lit(False))
+    mark = F.xxhash64(line).cast("string")  # which no line can hold by chance
+    both = F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]'))
+    pair = F.from_json(both, ArrayType(StringType()), STRICT_JSON)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == mark), F.lit(False))
 
 
 def parsed_objects(line: Column, fields: Sequence[str]) -> Column:
