@@ -7,7 +7,9 @@ All strings of ``LENGTH`` bytes in the corpus are judged, without moving each of
    text falls into few stretches of strings with a common anchor.
 2. Only stretches whose anchor occurs again anywhere can hold repeats. Of stretches with equal
    bytes, all but the first are repeats as a whole.
-3. First stretches that share an anchor with different ones are compared string by string.
+3. A string reaches at least ``SIDE`` bytes beyond its anchor on one side. First stretches
+   that share their anchor and these bytes, before or after it, with different ones are
+   compared string by string.
 
 The order of strings is that of their document's id, then of their start.
 """
@@ -19,23 +21,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.llm.scratch import Scratch
 from tidemark.llm.words import byte_sums, hash_between, text_bytes, text_slices
 
 LENGTH, PIECE = 100, 40
+SIDE = (LENGTH - PIECE) // 2
 _CHOICES = LENGTH - PIECE + 1
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor hash, content hash, text, first start and number of starts of each stretch."""
+    """Anchor hash, content hash, text, first start and number of starts of each stretch, and
+    32-bit hashes of the bytes before and after its anchor (0 where the text ends there)."""
     n = len(data)
     starts = np.arange(max(0, n - LENGTH + 1))
     text = np.searchsorted(offsets, starts, "right") - 1
     inside = starts + LENGTH <= offsets[text + 1]
     if not inside.any():
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 5
     sums = byte_sums(data)
     at = np.arange(n - PIECE + 1)
     pieces = hash_between(sums, at, at + PIECE)
@@ -51,37 +55,56 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     count = np.diff(np.r_[first, len(starts)])
     low = starts[first]
-    return pieces[anchor[first]], hash_between(sums, low, low + count - 1 + LENGTH), text[first], low - offsets[text[first]], count
+    text, anchor = text[first], anchor[first]
+    content, after = hash_between(sums, low, low + count - 1 + LENGTH), anchor + PIECE
+    sides = []
+    for start, fits in ((anchor - SIDE, anchor - SIDE >= offsets[text]), (after, after + SIDE <= offsets[text + 1])):
+        start = np.where(fits, start, 0)
+        side = hash_between(sums, start, np.minimum(start + SIDE, n)) >> np.uint64(32) | np.uint64(1)
+        sides.append(np.where(fits, side, 0).astype(np.int64))
+    return pieces[anchor], content, text, low - offsets[text], count, *sides
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
-            anchor, content, text, start, count = stretches(*text_bytes(part["text"]))
+            anchor, content, text, start, count, before, after = stretches(*text_bytes(part["text"]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), part["doc_id"].take(pa.array(text)), pa.array(start), pa.array(count)],
-                ["anchor", "content", "doc_id", "start", "count"],
+                [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), part["doc_id"].take(pa.array(text)), pa.array(start), pa.array(count), pa.array(before << 32 | after)],
+                ["anchor", "content", "doc_id", "start", "count", "sides"],
             )
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and start of each single string in the listed stretches."""
+def _stretch_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the listed stretches."""
     for batch in batches:
         for part in text_slices(batch):
-            data, offsets = text_bytes(part["text"])
-            sums = byte_sums(data)
-            lists = part["stretches"]
-            text = np.repeat(np.arange(len(part)), np.asarray(lists.value_lengths()))
-            rows = lists.flatten()
-            low, count = np.asarray(rows.field("start")), np.asarray(rows.field("count"))
-            text, start = np.repeat(text, count), np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            at = start + offsets[text]
+            rows, of = [], []
+            for i, (text, listed) in enumerate(zip(part["text"].to_pylist(), part["stretches"].to_pylist())):
+                raw = text.encode()
+                rows += [(r["anchor"], r["start"], raw[r["start"] : r["start"] + r["count"] - 1 + LENGTH]) for r in listed]
+                of += [i] * len(listed)
+            anchor, start, data = zip(*rows) if rows else ((),) * 3
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hash_between(sums, at, at + LENGTH).view(np.int64)), part["doc_id"].take(pa.array(text)), pa.array(start)],
-                ["string", "doc_id", "start"],
+                [pa.array(anchor, pa.int64()), part["doc_id"].take(pa.array(of, pa.int64())), pa.array(start, pa.int64()), pa.array(data, pa.binary())],
+                ["anchor", "doc_id", "start", "bytes"],
             )
 
 
+def _single_repeats(rows: DataFrame) -> DataFrame:
+    """Runs of strings in the given stretches that occur earlier in another one.
+
+    Equal strings have one anchor, so one shuffle of the stretches' bytes by anchor serves all
+    steps; single strings only exist within a task."""
+    hashes = F.transform(F.sequence(F.lit(1), F.length("bytes") - LENGTH + 1), lambda i: F.xxhash64(F.substring("bytes", i, F.lit(LENGTH))))
+    strings = rows.repartition("anchor").select("anchor", "doc_id", "start", F.posexplode(hashes).alias("at", "string"))
+    earlier = F.row_number().over(Window.partitionBy("anchor", "string").orderBy("doc_id", F.col("start") + F.col("at")))
+    again = strings.withColumn("nth", earlier).where("nth > 1")
+    run = F.col("at") - F.row_number().over(Window.partitionBy("anchor", "doc_id", "start").orderBy("at"))
+    runs = again.withColumn("run", run).groupBy("anchor", "doc_id", "start", "run").agg(F.min("at").alias("at"), F.count("*").alias("count"))
+    return runs.select("doc_id", (F.col("start") + F.col("at")).alias("start"), "count")
+
+
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
@@ -118,22 +141,23 @@ def repeats_by_document(docs: DataFrame, scratch: Scratch) -> DataFrame:
     ``count`` consecutive starts from ``start``. Documents without any are absent."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     named = docs.select("doc_id", "text").where("doc_id is not null")
-    rows = named.mapInArrow(_stretch_rows, f"anchor long, content long, doc_id {kind}, start long, count long")
+    rows = named.mapInArrow(_stretch_rows, f"anchor long, content long, doc_id {kind}, start long, count long, sides long")
     again = rows.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     found = scratch.keep(rows.join(again, "anchor"), "stretches")
 
     place = F.struct("doc_id", "start")
-    contents = scratch.keep(found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "count")).alias("first")), "contents")
+    contents = found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "count", "sides")).alias("first"))
+    contents = scratch.keep(contents, "contents")
     later = found.join(contents, ["anchor", "content"]).where(place > F.struct("first.doc_id", "first.start"))
-    differing = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    unsure = scratch.keep(contents.join(differing, "anchor").select("first.*"), "unsure")
+    before, after = F.shiftrightunsigned("first.sides", 32), F.col("first.sides").bitwiseAND(0xFFFFFFFF)
+    sides = contents.select("anchor", "first", F.explode(F.array(before, -after)).alias("side")).where("side <> 0")
+    shared = sides.groupBy("anchor", "side").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "side")
+    unsure = scratch.keep(sides.join(shared, ["anchor", "side"]).select("anchor", "first.doc_id", "first.start", "first.count").distinct(), "unsure")
 
     texts = scratch.matching(named, unsure, "doc_id", "texts")
-    lists = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("stretches"))
-    strings = texts.join(lists, "doc_id").mapInArrow(_strings, f"string long, doc_id {kind}, start long")
-    strings = scratch.keep(strings, "strings")
-    first = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    single = strings.join(first, "string").where(place > F.col("first")).select("doc_id", "start", F.lit(1).cast("long").alias("count"))
+    lists = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("stretches"))
+    open_bytes = texts.join(lists, "doc_id").mapInArrow(_stretch_bytes, f"anchor long, doc_id {kind}, start long, bytes binary")
+    single = _single_repeats(open_bytes)
     repeats = later.select("doc_id", "start", "count").union(single)
     return scratch.keep(repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("repeats")), "repeats")
 
