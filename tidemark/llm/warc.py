@@ -172,5 +172,6 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 if rows:
                     yield pack(rows)
 
-    spread = archives.select("path").repartition("path")
+    # a number given outright isn't lowered by Spark, to which a list of paths looks small
+    spread = archives.select("path").repartition(max(1, archives.count()))
     return spread.mapInArrow(read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")
