@@ -88,6 +88,18 @@ def test_quality_measures(spark, docs):
     assert got[9].kept
 
 
+def test_template_lines_count_for_no_document_but_copies_do(spark):
+    rng = random.Random(9)
+    line = lambda n: " ".join(_words(rng, n))
+    banner, copied = line(60), line(60)
+    rows = [(i, "a", f"{banner}\n{line(9)}") for i in range(10)] + [(i, "a", copied) for i in range(10, 30)]
+    rows += [(40, "a", line(70)), (40, "a", f"{line(55)}\n{banner}"), (None, "a", f"{banner}\n{line(9)}")]
+    got = line_frequency.judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string"), Scratch(spark, "t")).collect()
+    assert all(r.kept == (r.doc_id >= 10) for r in got if r.doc_id is not None) and len(got) == len(rows)
+    assert sorted(r.n_template_words for r in got if r.doc_id == 40) == [0, 60]
+    assert [(r.n_template_words, r.kept) for r in got if r.doc_id is None] == [(60, False)]
+
+
 def test_mix_meets_targets_and_repeats(spark, docs, texts):
     runs = [{r.doc_id: r for r in mixing.words_taken(docs, Scratch(spark, "t")).collect()} for _ in range(2)]
     assert runs[0] == runs[1] and len(runs[0]) == len(texts)

@@ -1,7 +1,8 @@
 """Quality rules, with lines that recur over a source's documents taken out first.
 
 Each document's lines are normalised (words in lower case, white space ignored), hashed and
-counted once per document and source. Lines that stand in more than ``LINE_SHARE`` of a
+counted once per document and source; documents with the same lines count as one, so copies
+of an article aren't taken for a template. Lines that stand in more than ``LINE_SHARE`` of a
 source's documents are template text. A document whose other lines hold too few words, or
 too small a part of its words, is depleted and rejected, as is one that fails the base rules.
 """
@@ -98,17 +99,18 @@ def judge_documents(docs: DataFrame, scratch: Scratch) -> DataFrame:
         f"doc_id {kind}, source {docs.schema['source'].dataType.simpleString()}, n_words long, word_chars long, n_symbols long, "
         "n_dup_lines long, n_repeat_words long, line_hashes array<long>, line_words array<long>",
     )
-    rows = scratch.keep(rows.withColumn("of", F.xxhash64("source")), "measures")
-    lines = rows.select("of", F.explode(F.array_distinct("line_hashes")).alias("line"))
+    rows = scratch.keep(rows.withColumns({"of": F.xxhash64("source"), "row": F.monotonically_increasing_id()}), "measures")
+    looks = rows.select("of", F.xxhash64("line_hashes").alias("look"), "line_hashes").dropDuplicates(["of", "look"])
+    lines = looks.select("of", F.explode(F.array_distinct("line_hashes")).alias("line"))
     common = lines.groupBy("of", "line").agg(F.count("*").alias("n")).where(F.col("n") >= LINE_DOCUMENTS)
-    sizes = rows.groupBy("of").agg(F.count("*").alias("documents"))
+    sizes = looks.groupBy("of").agg(F.count("*").alias("documents"))
     template = scratch.keep(common.join(sizes, "of").where(F.col("n") > LINE_SHARE * F.col("documents")).select("of", "line"), "template")
 
-    held = rows.select("doc_id", "of", "n_words", F.explode(F.arrays_zip("line_hashes", "line_words")).alias("x"))
-    held = held.select("doc_id", "of", F.xxhash64("n_words", "x.line_hashes").alias("_"), F.col("x.line_hashes").alias("line"), F.col("x.line_words").alias("words")).drop("_")
-    gone = held.join(template, ["of", "line"]).groupBy("doc_id").agg(F.sum("words").alias("n_template_words"))
+    held = rows.select("row", "of", F.explode(F.arrays_zip("line_hashes", "line_words")).alias("x"))
+    held = held.select("row", "of", F.col("x.line_hashes").alias("line"), F.col("x.line_words").alias("words"))
+    gone = held.join(template, ["of", "line"]).groupBy("row").agg(F.sum("words").alias("n_template_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
-    judged = rows.drop("line_hashes", "line_words", "of", "source").join(gone, "doc_id", "left")
+    judged = rows.drop("line_hashes", "line_words", "of", "source").join(gone, "row", "left").drop("row")
     judged = judged.withColumns({"n_template_words": F.coalesce("n_template_words", F.lit(0)), "base_failed": failed})
     left = F.col("n_words") - F.col("n_template_words")
     return judged.withColumn("kept", ~F.col("base_failed") & (left >= LEFT_SHARE * F.col("n_words")) & (left > 0))
