@@ -15,6 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import workspace
 from tidemark.functions.time import utc_date
 from tidemark.jobs import play_lines
 from tidemark.jobs.users import history
@@ -57,7 +58,7 @@ def training_frame(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, h
         F.max((F.col("plan_tier") != "free").cast("int")).cast("double").alias("was_paid_before"),
     )
     clean = plays.clean_plays(play_lines(spark, tables_dir)).where(F.col("created_at") < t0)
-    recent = F.col("played_at") >= F.lit("2026-03-08T00:00:00Z").cast("timestamp")
+    recent = F.col("played_at") >= t0 - F.expr("interval 7 days")
     listen = clean.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("plays"),
         F.sum("ms_played").cast("double").alias("ms_total"),
@@ -103,6 +104,8 @@ def score_column(intercept: float, weights: list[float]):
 
 def tier_upgrade_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One score in [0, 1] per free user at the cut-off."""
-    data = training_frame(spark, tables_dir)
+    stored = f"{workspace.run_folder(spark, 'tier_upgrade_features')}/features"
+    training_frame(spark, tables_dir).write.parquet(stored)  # fitting and scoring both read them
+    data = spark.read.parquet(stored)
     intercept, weights = fit_weights(data.where(in_training_half()))
     return data.select("user_id", score_column(intercept, weights))

@@ -4,7 +4,7 @@ partition-replacing writes, JSON export and re-drop comparison."""
 from __future__ import annotations
 
 import re
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tidemark import feeds, workspace
 from tidemark.jobs import LANDING_ROOT, landing_sql, play_bronze, play_lines
 from tidemark.operators import merge
 from tidemark.plans import plays
-from tidemark.sources import declared, tables
+from tidemark.sources import declared, fs, tables
 from tidemark.functions.time import conform
 from tidemark.sources.lines import landing_path
 
@@ -104,23 +104,17 @@ def clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(feeds.PLAYS_DECLARED_SCHEMA).parquet(root).select(*DECLARED_COLUMNS)
 
 
-def export_days(rows: DataFrame, root: str, table: str, days: list[str], workers: int = 8) -> None:
-    """Write each day's rows as all-text JSON lines under ``<root>/<table>/<day>/``.
+def export_days(rows: DataFrame, root: str, table: str) -> None:
+    """Write the rows as all-text JSON lines, those of each day under ``<root>/<table>/<day>/``.
 
-    Days are independent jobs submitted concurrently; NULLs are written explicitly."""
-    body = [c for c in rows.columns if c != DAY]
-
-    def one(day: str) -> None:
-        (
-            rows.where(F.col(DAY) == F.lit(day))
-            .select(*[F.col(c).cast("string") for c in body])
-            .write.option("ignoreNullFields", "false")
-            .mode("overwrite")
-            .json(f"{root}/{table}/{day}")
-        )
-
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        list(pool.map(one, days))
+    One job writes all days, NULLs explicitly; then each day's folder gets its plain name.
+    Days exported there before are an error."""
+    body = [F.col(c).cast("string") for c in rows.columns if c != DAY]
+    staged = f"{root}/_{table}-{uuid.uuid4().hex[:12]}"
+    by_day = rows.select(DAY, *body).hint("rebalance", DAY)
+    by_day.write.option("ignoreNullFields", "false").partitionBy(DAY).json(staged)
+    for folder in fs.list_dirs(rows.sparkSession, staged):
+        fs.rename(rows.sparkSession, f"{staged}/{folder}", f"{root}/{table}/{folder.removeprefix(DAY + '=')}")
 
 
 def read_export(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
@@ -135,7 +129,7 @@ def landing_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = plays.parse_plays(play_lines(spark, tables_dir))
     rows = parsed.where(F.col("_corrupted").isNull()).select(DAY, *feeds.PLAYS_FIELDS)
     root = workspace.run_folder(spark, "landing_json_export")
-    export_days(rows, root, "plays", plays.landing_days(play_lines(spark, tables_dir)))
+    export_days(rows, root, "plays")
     return read_export(spark, root, "plays", feeds.PLAYS_RAW_SCHEMA)
 
 

@@ -9,8 +9,10 @@ partitions when the target is day-partitioned.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,10 +27,15 @@ def _key_condition(src: DataFrame, tgt: DataFrame, keys: Sequence[str], null_saf
 def rows_to_insert_keyed(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source rows whose key has no equal target key, comparing with plain equality:
     NULL never matches, so rows with a NULL key are always inserted. The source is not
-    deduplicated."""
-    tgt = target.select(*keys).alias("t")
-    src = source.alias("s")
-    return src.join(tgt, _key_condition(src, tgt, keys, False), "left_anti").select("s.*")
+    deduplicated.
+
+    Rows with a NULL key can be many. A column that tells them apart by their content is
+    part of the join, so that they are spread over all tasks instead of meeting in one."""
+    has_null = lambda df: reduce(or_, [df[k].isNull() for k in keys])
+    src = source.withColumn("__spread", F.when(has_null(source), F.xxhash64(*source.columns)).otherwise(0)).alias("s")
+    tgt = target.select(*keys, F.when(has_null(target), 1).otherwise(0).cast("long").alias("__spread")).alias("t")
+    matches = _key_condition(src, tgt, [*keys, "__spread"], False)
+    return src.join(tgt, matches, "left_anti").drop("__spread")
 
 
 def rows_to_insert_nullsafe(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,22 +67,13 @@ def upsert_latest(
 ) -> DataFrame:
     """Upsert ``batch`` into ``table`` by ``key``; the latest delivery wins.
 
-    The batch may hold several days: per key its row of the latest day is applied, as
-    if the days had been merged one after another in day order. ``first_col`` keeps the
-    earliest day that ever carried the key. Both sides are shuffled once on ``key``.
+    The batch may hold several days, in one row per key and day: per key its row of the
+    latest day is applied, as if the days had been merged one after another. A replayed
+    older day never displaces a newer stored row. ``first_col`` keeps the earliest day that
+    ever carried the key. Both sides are shuffled once, on ``key``.
     """
-    from tidemark.operators.dedup import dedup_latest
-
-    cols = [c for c in table.columns]
-    firsts = batch.groupBy(key).agg(F.min(day_col).alias("__batch_first"))
-    latest = dedup_latest(batch, [key], [day_col], ties=[])
-    incoming = latest.join(firsts, key, "inner")
-    old = table.select(key, F.col(first_col).alias("__old_first"), F.col(day_col).alias("__old_day"))
-    merged_new = incoming.join(old, key, "left").withColumn(
-        first_col, F.least(F.coalesce("__old_first", "__batch_first"), F.col("__batch_first"))
-    )
-    # A replayed older day never displaces a newer stored row.
-    winners = merged_new.where(F.col("__old_day").isNull() | (F.col(day_col) >= F.col("__old_day")))
-    replaced = winners.select(key)
-    kept = table.join(replaced, key, "left_anti")
-    return kept.select(*cols).unionByName(winners.select(*cols))
+    stored = table.withColumn("__batch", F.lit(False))
+    both = stored.unionByName(batch.withColumns({first_col: F.col(day_col), "__batch": F.lit(True)}))
+    newest = Window.partitionBy(key).orderBy(F.col(day_col).desc(), F.col("__batch").desc())
+    merged = both.withColumns({"__nth": F.row_number().over(newest), first_col: F.min(first_col).over(Window.partitionBy(key))})
+    return merged.where(F.col("__nth") == 1).select(*table.columns)

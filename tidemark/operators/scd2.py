@@ -8,6 +8,9 @@ this library managed the table).
 Versions of a key are ordered by ``valid_from``, then ``opened_on`` (NULL first), then
 the stored ``is_current`` (false first); a key's current version is its last.
 
+Any table can be kept this way: callers name its key, its tracked columns and its
+attributes; the defaults are those of the users feed.
+
 Applying a snapshot (one row per key):
 
 1. label each snapshot row ``new`` (key has no version), ``changed`` (a tracked value
@@ -20,9 +23,8 @@ Applying a snapshot (one row per key):
 5. recompute ``valid_to`` and ``is_current`` from the order.
 
 Keys absent from the snapshot keep their versions: absence cannot be told from
-quarantine, so it is not a delete. Every step partitions by the key only, so one apply
-shuffles the stored dimension once (the exchange is reused between the current-version
-lookup and the rechain) and the snapshot once.
+quarantine, so it is not a delete. Stored versions and snapshot rows are put together
+first and every step is a window over the key, so one apply shuffles each of them once.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampType
+from pyspark.sql.types import DateType, StructType, TimestampType
 
 from tidemark import feeds
 from tidemark.functions.time import conform as time_conform
@@ -54,24 +56,20 @@ def conform(dim: DataFrame, schema=feeds.DIMENSION_STORED_SCHEMA) -> DataFrame:
     return time_conform(with_opened_on(dim), schema)
 
 
-# Final tie-break of versions that agree on start, opening day and flag: the attributes,
-# so that even a dimension holding exact duplicate intervals orders deterministically.
-TIE_BREAK = ("plan_tier", "country", "email", "created_at", "updated_at")
+VERSION_COLUMNS = ("valid_from", "valid_to", "is_current", "opened_on")
 
 
-def version_order(key: str = KEY) -> list[Column]:
-    """Ascending version order: valid_from, opened_on (NULL first), the stored
-    is_current (false first), then the attributes."""
-    return [
-        F.col("valid_from").asc_nulls_first(),
-        F.col("opened_on").asc_nulls_first(),
-        F.col("is_current").asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in TIE_BREAK],
-    ]
+def tie_break(columns: Sequence[str], key: str = KEY, tracked: Sequence[str] = feeds.USERS_TRACKED) -> list[str]:
+    """Final tie-break of versions that agree on start, opening day and flag: tracked values,
+    then the other attributes, so that even exact duplicate intervals have one order."""
+    others = [c for c in columns if c not in (key, *tracked, *VERSION_COLUMNS) and not c.startswith("__")]
+    return [*tracked, *others]
 
 
-def version_window(key: str = KEY):
-    return Window.partitionBy(key).orderBy(*version_order(key))
+def version_window(columns: Sequence[str] = feeds.USERS_FIELDS, key: str = KEY, tracked: Sequence[str] = feeds.USERS_TRACKED):
+    """The versions of each key, first to last."""
+    order = ("valid_from", "opened_on", "is_current", *tie_break(columns, key, tracked))
+    return Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
 
 
 def split_current_history(dim: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -86,15 +84,11 @@ def label_sides(dim: DataFrame) -> DataFrame:
     return dim.withColumn("side", F.when(cur, F.lit("current")).otherwise(F.lit("history")))
 
 
-def current_versions(dim: DataFrame, key: str = KEY) -> DataFrame:
+def current_versions(dim: DataFrame, key: str = KEY, tracked: Sequence[str] = feeds.USERS_TRACKED) -> DataFrame:
     """The last version of each key in version order (one row per key)."""
     dim = with_opened_on(dim)
-    w = Window.partitionBy(key).orderBy(
-        F.col("valid_from").desc_nulls_last(),
-        F.col("opened_on").desc_nulls_last(),
-        F.col("is_current").desc_nulls_last(),
-        *[F.col(c).desc_nulls_last() for c in TIE_BREAK],
-    )
+    order = ("valid_from", "opened_on", "is_current", *tie_break(dim.columns, key, tracked))
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return dim.withColumn("__pos", F.row_number().over(w)).where(F.col("__pos") == 1).drop("__pos")
 
 
@@ -110,7 +104,7 @@ def change_detect(
 ) -> DataFrame:
     """Each snapshot row with ``label`` and the current version's tracked values
     (``current_<col>``, NULL for new keys)."""
-    cur = current_versions(dim, key).select(
+    cur = current_versions(dim, key, tracked).select(
         F.col(key).alias("__cur_key"), *[F.col(t).alias("current_" + t) for t in tracked]
     )
     joined = snapshot.join(cur, snapshot[key] == cur["__cur_key"], "left")
@@ -128,14 +122,17 @@ def open_versions(
     valid_from: Column | None = None,
     attributes: Sequence[str] = feeds.USERS_FIELDS,
 ) -> DataFrame:
-    """A new open version for each ``new`` or ``changed`` row, opened on ``day``.
-
-    ``valid_from`` is the row's effective time (default column ``effective_at``); the
-    helper column itself is not carried into the version."""
-    vf = valid_from if valid_from is not None else F.col("effective_at")
-    return labeled.where(F.col("label").isin(NEW, CHANGED)).select(
-        *[F.col(a) for a in attributes],
-        vf.cast(TimestampType()).alias("valid_from"),
+    """A new open version for each ``new`` or ``changed`` row, opened on ``day``."""
+    return as_versions(labeled.where(F.col("label").isin(NEW, CHANGED)), day, valid_from, attributes)
+
+
+def as_versions(snapshot: DataFrame, day: str, valid_from: Column | None, attributes: Sequence[str]) -> DataFrame:
+    """Each snapshot row as an open version, from its effective time (by default the column
+    ``effective_at``; the column itself is not carried into the version)."""
+    start = valid_from if valid_from is not None else F.col("effective_at")
+    return snapshot.select(
+        *attributes,
+        start.cast(TimestampType()).alias("valid_from"),
         F.lit(None).cast(TimestampType()).alias("valid_to"),
         F.lit(True).alias("is_current"),
         F.to_date(F.lit(day)).alias("opened_on"),
@@ -153,11 +150,10 @@ def union_versions(dim: DataFrame, opened: DataFrame) -> DataFrame:
     return with_opened_on(dim).unionByName(opened)
 
 
-def rechain(versions: DataFrame, key: str = KEY) -> DataFrame:
+def rechain(versions: DataFrame, key: str = KEY, tracked: Sequence[str] = feeds.USERS_TRACKED) -> DataFrame:
     """Set ``valid_to`` to the next version's ``valid_from`` and ``is_current`` to
     ``valid_to IS NULL``; nothing is added or removed."""
-    w = version_window(key)
-    nxt = F.lead("valid_from").over(w)
+    nxt = F.lead("valid_from").over(version_window(versions.columns, key, tracked))
     return versions.withColumn("valid_to", nxt).withColumn("is_current", F.col("valid_to").isNull())
 
 
@@ -170,41 +166,34 @@ def _apply_marked(
     valid_from: Column | None,
     attributes: Sequence[str],
 ) -> DataFrame:
-    stored = (
-        conform(dim)
-        .withColumn("__opened", F.lit(False))
-        .withColumn("__was_current", F.coalesce(F.col("is_current"), F.lit(False)))
-    )
-    labeled = change_detect(snapshot, stored, key, tracked)
-    opened = (
-        open_versions(labeled, day, valid_from, attributes)
-        .withColumn("__opened", F.lit(True))
-        .withColumn("__was_current", F.lit(False))
+    schema = StructType([snapshot.schema[a] for a in attributes] + feeds.DIMENSION_STORED_SCHEMA[-len(VERSION_COLUMNS) :].fields)
+    stored = conform(dim, schema).withColumns(
+        {"__opened": F.lit(False), "__was_current": F.coalesce(F.col("is_current"), F.lit(False))}
     )
-    both = stored.unionByName(opened)
+    incoming = as_versions(snapshot, day, valid_from, attributes)
+    both = stored.unionByName(incoming.withColumns({"__opened": F.lit(True), "__was_current": F.lit(False)}))
+    whole_key = Window.partitionBy(key)
+
+    # (1, 2) a snapshot row opens a version if its key is new or a tracked value changed; the
+    # greatest struct is the last version, as the struct's fields are in version order
+    order = F.struct("valid_from", "opened_on", "is_current", *tie_break(attributes, key, tracked))
+    last = F.max(F.when(~F.col("__opened") & F.col(key).isNotNull(), order)).over(whole_key)
+    both = both.withColumn("__last", last)
+    both = both.where(~F.col("__opened") | F.col("__last").isNull() | _differs(tracked, "__last.")).drop("__last")
 
     # (3) an opened version replaces a stored one with the same key, valid_from, opened_on
-    whole_key = Window.partitionBy(key)
-    incoming = F.max(F.when(F.col("__opened"), F.struct("valid_from", "opened_on"))).over(whole_key)
-    both = both.withColumn("__incoming", incoming)
-    same_slot = (F.col("valid_from") == F.col("__incoming.valid_from")) & (
-        F.col("opened_on") == F.col("__incoming.opened_on")
-    )
-    both = both.where(F.col("__opened") | ~F.coalesce(same_slot, F.lit(False))).drop("__incoming")
+    slot = F.struct("valid_from", "opened_on")
+    both = both.withColumn("__slot", F.max(F.when(F.col("__opened"), slot)).over(whole_key))
+    replaced = (F.col("valid_from") == F.col("__slot.valid_from")) & (F.col("opened_on") == F.col("__slot.opened_on"))
+    both = both.where(F.col("__opened") | ~F.coalesce(replaced, F.lit(False))).drop("__slot")
 
     # (4) drop an opened version equal, on tracked values, to the version before it
-    w = version_window(key)
-    both = both.withColumn("__pos", F.row_number().over(w))
-    for t in tracked:
-        both = both.withColumn("__prev_" + t, F.lag(t).over(w))
-    same_as_prev = reduce(
-        lambda a, b: a & b, [F.col(t).eqNullSafe(F.col("__prev_" + t)) for t in tracked]
-    )
-    both = both.where(~(F.col("__opened") & (F.col("__pos") > 1) & same_as_prev))
-    both = both.drop("__pos", *["__prev_" + t for t in tracked])
+    before = F.lag(F.struct(*tracked)).over(version_window(attributes, key, tracked))
+    both = both.withColumn("__before", before)
+    both = both.where(~F.col("__opened") | F.col("__before").isNull() | _differs(tracked, "__before.")).drop("__before")
 
     # (5) recompute end times and flags
-    return rechain(both, key)
+    return rechain(both, key, tracked)
 
 
 def apply_snapshot(
@@ -217,9 +206,12 @@ def apply_snapshot(
     attributes: Sequence[str] = feeds.USERS_FIELDS,
 ) -> DataFrame:
     """The whole dimension after applying one snapshot (one row per key) opened on
-    ``day``. Re-applying the same snapshot, or replaying an older one, adds nothing."""
+    ``day``. Re-applying the same snapshot, or replaying an older one, adds nothing.
+
+    Both need the ``attributes``, of which ``key`` and ``tracked`` are some; ``valid_from``
+    is the snapshot's effective time (by default its column ``effective_at``)."""
     marked = _apply_marked(dim, snapshot, day, key, tracked, valid_from, attributes)
-    return marked.select(*feeds.DIMENSION_COLUMNS)
+    return marked.select(*attributes, *VERSION_COLUMNS)
 
 
 def closed_by_snapshot(
@@ -236,4 +228,4 @@ def closed_by_snapshot(
     marked = _apply_marked(dim, snapshot, day, key, tracked, valid_from, attributes)
     return marked.where(
         ~F.col("__opened") & F.col("__was_current") & ~F.col("is_current")
-    ).select(*feeds.DIMENSION_COLUMNS)
+    ).select(*attributes, *VERSION_COLUMNS)

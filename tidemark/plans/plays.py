@@ -29,7 +29,7 @@ from tidemark.functions.time import days_late, event_date, utc_date
 from tidemark.operators.dedup import dedup_latest
 from tidemark.operators.split import is_true, split_valid_invalid
 from tidemark.sources import tables
-from tidemark.sources.lines import landing_path, parse_lines
+from tidemark.sources.lines import parse_lines, with_source_file
 
 DAY = "snapshot_date"
 KEY = ("snapshot_date", "play_id")
@@ -77,10 +77,9 @@ def stamp_provenance(
 
 def raw_rows(lines: DataFrame, landing_root: str) -> DataFrame:
     """Parsed drop rows with provenance, in the stored raw-table layout."""
-    parsed = parse_plays(lines)
-    stamped = stamp_provenance(
-        parsed, source_file=landing_path(landing_root, "plays", F.col(DAY), F.col("file_name"))
-    )
+    lines = with_source_file(lines, landing_root, "plays")
+    parsed = parse_lines(lines, feeds.PLAYS_FIELDS, keep=(DAY, "source_file"))
+    stamped = stamp_provenance(parsed, source_file=F.col("source_file"))
     return stamped.select(*[f.name for f in RAW_STORED_SCHEMA.fields])
 
 

@@ -28,7 +28,7 @@ from tidemark.operators.dedup import dedup_latest
 from tidemark.operators.split import split_valid_invalid
 from tidemark.sources import tables
 from tidemark.sources.dimension_store import DimensionStore
-from tidemark.sources.lines import landing_path, parse_lines
+from tidemark.sources.lines import parse_lines, with_source_file
 
 DAY = "snapshot_date"
 
@@ -50,14 +50,9 @@ def parse_users(lines: DataFrame, corrupt: bool = True) -> DataFrame:
 
 
 def raw_rows(lines: DataFrame, landing_root: str) -> DataFrame:
-    parsed = parse_users(lines)
-    stamped = parsed.withColumns(
-        {
-            "ingested_at": F.current_timestamp(),
-            "source_file": landing_path(landing_root, "users", F.col(DAY), F.col("file_name")),
-        }
-    )
-    return stamped.select(*[f.name for f in RAW_STORED_SCHEMA.fields])
+    lines = with_source_file(lines, landing_root, "users")
+    parsed = parse_lines(lines, feeds.USERS_FIELDS, keep=(DAY, "source_file"))
+    return parsed.withColumn("ingested_at", F.current_timestamp()).select(*[f.name for f in RAW_STORED_SCHEMA.fields])
 
 
 def type_users(rows: DataFrame, keep: Sequence[str] = (DAY, "_corrupted")) -> DataFrame:

@@ -31,3 +31,12 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().toString() for s in fs.listStatus(jpath) if s.isFile())
+
+
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a new path, which must not exist yet."""
+    fs, source = _fs_and_path(spark, path)
+    _, target = _fs_and_path(spark, to)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(f"{path} can't become {to}")

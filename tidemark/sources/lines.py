@@ -2,7 +2,7 @@
 
 A landing drop is a folder ``<feed>/<snapshot_date>/`` of JSON-lines files. Its lines
 can be kept as a table with one row per line: ``snapshot_date``, ``file_name``,
-``line_no`` and ``line``. Parsing follows permissive JSON-lines rules:
+``line_no`` and ``line``; ``read_landing`` reads the folders themselves. Parsing follows permissive JSON-lines rules:
 
 * an empty line gives no row;
 * a JSON object gives one row, an array of objects one row per object, ``[]`` none;
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -103,6 +103,25 @@ def parse_lines(
     return exploded.select(*out)
 
 
+def read_landing(spark: SparkSession, root: str, feed: str, day: str = "*") -> DataFrame:
+    """The lines of the JSON-lines files in ``<root>/<feed>/<day>/``, by default of all days,
+    with the path of the file that each was read from."""
+    path = F.col("_metadata.file_path")
+    return spark.read.text(f"{root.rstrip('/')}/{feed}/{day}").select(
+        F.element_at(F.split(path, "/"), -2).alias("snapshot_date"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line"),
+        path.alias("source_file"),
+    )
+
+
+def with_source_file(lines: DataFrame, root: str, feed: str) -> DataFrame:
+    """``lines`` with ``source_file``: as read with them, else their path under ``root``."""
+    if "source_file" in lines.columns:
+        return lines
+    return lines.withColumn("source_file", landing_path(root, feed, F.col("snapshot_date"), F.col("file_name")))
+
+
 def landing_path(root: str, feed: str, day: Column, file_name: Column) -> Column:
     """The landing path ``<root>/<feed>/<day>/<file_name>`` of a line's file."""
     return F.concat(F.lit(root.rstrip("/") + "/" + feed + "/"), day, F.lit("/"), file_name)
