@@ -25,17 +25,28 @@ WINDOWS = (8, 12, 16, 24, 36, 54, 80, 120)
 RADIUS, SIMILARITY, SHINGLE = 3, 0.8, 5
 #: Items compared in one pass over the documents.
 ITEMS_AT_ONCE = 2000
+#: Words whose fingerprints are computed together.
+STRETCH = 4096
 
 
 def fingerprints(hashes: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]:
-    """For each size, the 64-bit fingerprints of all windows of so many words."""
-    votes = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int16)
-    sums = np.zeros((len(hashes) + 1, 64), dtype=np.int16)
-    np.cumsum(votes, axis=0, dtype=np.int16, out=sums[1:])  # wraps alike on both ends of a window
-    return {
-        s: np.packbits((sums[s:] - sums[:-s]) * 2 > s, axis=1).view(np.uint64).reshape(-1) if len(hashes) >= s else np.zeros(0, np.uint64)
-        for s in sizes
-    }
+    """For each size, the 64-bit fingerprints of all windows of so many words.
+
+    Votes are summed in stretches that fit into the processor's cache. The sums are bytes
+    that wrap alike on both ends of a window, which is exact up to 255 words."""
+    prints = {s: np.zeros(max(0, len(hashes) - s + 1), np.uint64) for s in sizes}
+    longest = max(sizes, default=1)
+    sums = np.zeros((STRETCH + longest, 64), dtype=np.uint8)
+    for low in range(0, len(hashes), STRETCH):
+        part = hashes[low : low + STRETCH + longest - 1]
+        votes = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1)
+        np.cumsum(votes, axis=0, dtype=np.uint8, out=sums[1 : len(part) + 1])
+        for s in sizes:
+            n = min(STRETCH, len(part) - s + 1)
+            if n > 0:
+                most = np.packbits(sums[s : s + n] - sums[:n] > s // 2, axis=1)
+                prints[s][low : low + n] = most.view(np.uint64).reshape(-1)
+    return prints
 
 
 class ItemIndex:
