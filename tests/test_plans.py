@@ -37,6 +37,12 @@ def test_dedup_keeps_top_one_before_shuffle(spark, small):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+@pytest.mark.parametrize("job", [reports.drop_quality_report, reports.hot_key_report, reports.drop_volume_anomaly])
+def test_reports_count_stored_rows_and_parse_no_line_again(spark, small, job):
+    assert "from_json" in _plan(plays.json_scan_permissive(spark, small))
+    assert "from_json" not in _plan(job(spark, small))
+
+
 def test_one_day_read_prunes_partitions(spark, small):
     plan = _plan(plays.partition_scan(spark, small))
     assert "PartitionFilters: [isnotnull(snapshot_date" in plan and "= 2026-03-14" in plan

@@ -104,8 +104,6 @@ def score_column(intercept: float, weights: list[float]):
 
 def tier_upgrade_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One score in [0, 1] per free user at the cut-off."""
-    stored = f"{workspace.run_folder(spark, 'tier_upgrade_features')}/features"
-    training_frame(spark, tables_dir).write.parquet(stored)  # fitting and scoring both read them
-    data = spark.read.parquet(stored)
+    data = workspace.stored(training_frame(spark, tables_dir), "tier_upgrade_features")
     intercept, weights = fit_weights(data.where(in_training_half()))
     return data.select("user_id", score_column(intercept, weights))

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark import feeds
+from tidemark import feeds, workspace
 from tidemark.functions.casting import parse_integer_text, parse_timestamp_text
-from tidemark.functions.rules import event_failures, event_rule
+from tidemark.functions.rules import dimension_rule, event_failures, event_rule
 from tidemark.jobs import landing_sql, play_lines, user_lines
 from tidemark.operators.split import is_true
 from tidemark.plans import plays, users
@@ -54,50 +54,35 @@ def corrupt_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and drop day: lines received, empty and broken lines, rows parsed,
-    rejected, kept and dropped as duplicates, and (plays) late rows."""
+    rejected, kept and dropped as duplicates, and (plays) late rows. Each feed is parsed
+    once; its typed rows are stored and every count but that of the lines comes from them."""
     parts = []
-    for feed, fields in FEEDS.items():
+    for feed in FEEDS:
         lines = _lines(spark, tables_dir, feed)
-        st = line_status(lines, fields).groupBy(DAY).agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if("blank").alias("empty_lines"),
-            F.count_if("broken").alias("broken_lines"),
+        received = lines.groupBy(DAY).agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(is_blank(F.col("line"))).alias("empty_lines")
         )
         if feed == "plays":
-            typed = plays.type_plays(plays.parse_plays(lines))
-            rule = is_true(event_rule())
-            kept = plays.clean_from_typed(typed)
-            kept_by_day = kept.groupBy(DAY).agg(F.count(F.lit(1)).alias("kept_rows"))
-            late = plays.late_plays(kept).groupBy(DAY).agg(F.count(F.lit(1)).alias("late_rows"))
+            typed = workspace.stored(plays.type_plays(plays.parse_plays(lines)), "typed_plays")
+            rule, kept = is_true(event_rule()), plays.clean_from_typed(typed)
+            late = F.count_if(plays.is_late())
         else:
-            typed = users.type_users(users.parse_users(lines))
-            from tidemark.functions.rules import dimension_rule
-
-            rule = is_true(dimension_rule())
-            kept_by_day = users.snapshot_from_typed(typed).groupBy(DAY).agg(
-                F.count(F.lit(1)).alias("kept_rows")
-            )
-            late = None
+            typed = workspace.stored(users.type_users(users.parse_users(lines)), "typed_users")
+            rule, kept = is_true(dimension_rule()), users.snapshot_from_typed(typed)
+            late = F.lit(None).cast("bigint")
         parsed = typed.groupBy(DAY).agg(
-            F.count(F.lit(1)).alias("parsed_rows"), F.count_if(~rule).alias("rejected_rows")
+            F.count(F.lit(1)).alias("parsed_rows"),
+            F.count_if(~rule).alias("rejected_rows"),
+            F.count_if(F.col("_corrupted").isNotNull()).alias("broken_lines"),
         )
-        rep = st.join(parsed, DAY, "left").join(kept_by_day, DAY, "left")
-        if late is not None:
-            rep = rep.join(late, DAY, "left").withColumn("late_rows", F.coalesce("late_rows", F.lit(0)))
-        else:
-            rep = rep.withColumn("late_rows", F.lit(None).cast("bigint"))
-        rep = rep.select(
-            F.lit(feed).alias("feed"),
-            DAY,
-            "lines",
-            "empty_lines",
-            "broken_lines",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("parsed_rows", "rejected_rows", "kept_rows")],
-            "late_rows",
-        ).withColumn(
-            "duplicates_dropped", F.col("parsed_rows") - F.col("rejected_rows") - F.col("kept_rows")
+        kept = kept.groupBy(DAY).agg(F.count(F.lit(1)).alias("kept_rows"), late.alias("late_rows"))
+        counted = ["broken_lines", "parsed_rows", "rejected_rows", "kept_rows"] + ["late_rows"] * (feed == "plays")
+        rep = received.join(parsed, DAY, "left").join(kept, DAY, "left").fillna(0, counted)
+        parts.append(
+            rep.withColumns(
+                {"feed": F.lit(feed), "duplicates_dropped": F.col("parsed_rows") - F.col("rejected_rows") - F.col("kept_rows")}
+            )
         )
-        parts.append(rep)
     out = parts[0].unionByName(parts[1])
     return out.select(
         "feed", DAY, "lines", "empty_lines", "broken_lines", "parsed_rows", "rejected_rows",
@@ -180,16 +165,16 @@ def cast_failure_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_key_report(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Values of user_id, content_id and device_id holding at least ``share`` of all
-    parsed plays rows. Counting is a partial aggregation; the total is a scalar
-    subquery, so no group is collected into one task."""
+    parsed plays rows. Rows are parsed and counted once, with partial aggregation; the
+    total is the sum of one column's stored counts, so no group is collected into one task."""
     parsed = plays.parse_plays(play_lines(spark, tables_dir), corrupt=False)
     cols = ("user_id", "content_id", "device_id")
-    total = parsed.agg(F.count(F.lit(1))).scalar()
     stacked = parsed.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])).alias("kv")
-    ).select("kv.column_name", "kv.value").where(F.col("value").isNotNull())
-    counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.where(F.col("rows") >= F.lit(share) * total).select(
+    ).select("kv.column_name", "kv.value")
+    counts = workspace.stored(stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")), "key_counts")
+    total = counts.where(F.col("column_name") == cols[0]).agg(F.sum("rows")).scalar()
+    return counts.where(F.col("value").isNotNull() & (F.col("rows") >= F.lit(share) * total)).select(
         "column_name", "value", "rows", (F.col("rows") / total).cast("double").alias("share")
     )
 

@@ -127,15 +127,17 @@ def with_reasons(rejects: DataFrame, raw_ms_played: str = "ms_played_text") -> D
     return rejects.withColumn("reasons", event_failures())
 
 
+def is_late() -> Column:
+    """Whether a clean play was played on an earlier UTC day than the source recorded it."""
+    known = F.col("played_at").isNotNull() & F.col("created_at").isNotNull()
+    return known & (F.col("event_date") < utc_date(F.col("created_at")))
+
+
 def late_plays(clean: DataFrame) -> DataFrame:
     """Clean plays played on an earlier UTC day than the source recorded them, with
     the number of days between."""
     lag = days_late(F.col("event_date"), F.col("created_at"))
-    return clean.where(
-        F.col("played_at").isNotNull()
-        & F.col("created_at").isNotNull()
-        & (F.col("event_date") < utc_date(F.col("created_at")))
-    ).withColumn("days_late", lag.cast("int"))
+    return clean.where(is_late()).withColumn("days_late", lag.cast("int"))
 
 
 def landing_days(lines: DataFrame) -> list[str]:
