@@ -82,6 +82,25 @@ def test_later_passages_are_cut(spark, docs, texts):
         assert 50 <= got[i].n_removed_words <= 72
 
 
+def test_passages_are_cut_to_their_ends_as_by_brute_force(spark, texts):
+    rng = random.Random(11)
+    passages = [_words(rng, 51) for _ in range(12)]  # no sentence ends in them
+    texts = texts[:-1] + [" ".join(_words(rng, rng.randint(0, 40)) + p + _words(rng, rng.randint(0, 40))) for p in passages for _ in range(3)]
+    n, seen, expected = sentence_spans.LENGTH, set(), {}
+    for i, text in enumerate(texts):
+        words, gone = (text or "").split(), set()
+        for at in range(len(words) - n + 1):
+            run = tuple(words[at : at + n])
+            if run in seen:
+                gone.update(range(at, at + n))
+            seen.add(run)
+        expected[i] = [w for at, w in enumerate(words) if at not in gone]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r for r in sentence_spans.remove_repeated_passages(docs, Scratch(spark, "t")).collect()}
+    assert {i: (r.text or "").split() for i, r in got.items()} == expected
+    assert sum(r.n_removed_words for r in got.values()) == sum(len((t or "").split()) for t in texts) - sum(map(len, expected.values()))
+
+
 def test_quality_measures(spark, docs):
     got = {r.doc_id: r for r in line_frequency.judge_documents(docs, Scratch(spark, "t")).collect()}
     assert (got[0].n_words, got[0].kept, got[5].word_chars, got[8].n_repeat_words, got[8].base_failed) == (0, False, 6, 400, True)
