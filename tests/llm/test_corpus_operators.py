@@ -7,6 +7,7 @@ import hashlib
 import io
 import random
 
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import decontaminate, line_frequency, mixing, near_copies, page_text, repeated_bytes, sentence_spans, token_totals, toxicity, warc
@@ -139,6 +140,31 @@ def test_benchmark_items_are_found(spark):
     assert {r.doc_id for r in decontaminate.without_benchmark(docs, bench).collect()} == {2, 3, 5}
 
 
+def test_edited_benchmark_items_are_found_wherever_the_edits_are():
+    rng = random.Random(4)
+    items = [_words(rng, n) for n in (3, 5, 9, 16, 33, 49, 58, 120)]
+    index = decontaminate.ItemIndex([(i, " ".join(words)) for i, words in enumerate(items)])
+    copies = [(i, words[:at] + ["x"] + words[at + 1 :]) for i, words in enumerate(items) for at in range(len(words))]
+    for i, words in enumerate(items):
+        for _ in range(25):  # several edits: words changed, put in and left out
+            copy = list(words)
+            for _ in range(rng.randint(1, 1 + len(words) // 40)):
+                at = rng.randrange(len(copy))
+                copy[at : at + rng.randint(0, 3)] = ["y"] * rng.randint(0, 3)
+            copies.append((i, copy))
+    texts, expected = [], set()
+    for text, (i, copy) in enumerate(copies):
+        before = rng.randint(0, 9)
+        words = _words(rng, before) + copy + _words(rng, rng.randint(0, 9))
+        texts.append(" ".join(words))
+        table = decontaminate.word_table(pa.array([texts[-1]]), lower=True).hash
+        n = len(items[i])
+        if max(decontaminate.weighted_similarity(table[at : at + n], index.words[i]) for at in range(before + 9)) >= 0.8:
+            expected.add((text, i))
+    found = {(text, item) for text, item, _, _ in decontaminate.passages(pa.array(texts), index)}
+    assert expected - found == set() and {x for x in found if x[1] == copies[x[0]][0]} == expected and len(expected) > 200
+
+
 def test_toxicity_is_learned_and_denial_is_told_apart(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(_words(rng, 30) + (["you", "grumblefex"] if i % 4 == 0 else []) + _words(rng, 20)), int(i % 4 == 0)) for i in range(200)]

@@ -1,10 +1,12 @@
-"""Find benchmark items inside documents by SimHash fingerprints of item-sized windows.
+"""Find benchmark items inside documents by SimHash fingerprints of windows of words.
 
 A fingerprint holds, for each of 64 bits, the majority of the hashes of a window's words.
-Windows have a few sizes; an item is looked for by the largest one that fits into it, at its
-start, middle and end, so that a changed word at an edge hides no item. Four 16-bit blocks index the fingerprints: if at most three bits differ,
-one block is equal, so no window within the radius is missed. Each candidate is then
-confirmed by the weighted similarity of five-word shingles over the item's full length.
+A passage that is similar enough lacks at most a fifth of the item's five-word shingles. So each
+item is looked for by more short windows than it may lack shingles, none of which share a
+shingle: one window at least is unchanged, wherever words were edited. Four 16-bit blocks index
+the fingerprints: if at most three bits differ, one block is equal, so no window within the
+radius is missed. Each candidate is then confirmed by the weighted similarity of shingles over
+the item's full length.
 
 Items are taken in blocks of bounded size. Every block is sent to all tasks and compared with
 every window of every document there, so documents aren't shuffled.
@@ -19,9 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.llm.words import text_slices, word_table
+from tidemark.llm.words import span_hashes, text_slices, word_table
 
-WINDOWS = (8, 12, 16, 24, 36, 54, 80, 120)
 RADIUS, SIMILARITY, SHINGLE = 3, 0.8, 5
 #: Items compared in one pass over the documents.
 ITEMS_AT_ONCE = 2000
@@ -56,12 +57,19 @@ class ItemIndex:
         self.ids = [i for i, _ in items]
         table = word_table(pa.array([t for _, t in items], pa.string()), lower=True)
         self.words = [table.hash[a:b] for a, b in zip(table.first[:-1], table.first[1:])]
+        self.shingles, self.lost = [], []
         found: dict[int, list[tuple[int, int, int]]] = {}
         for i, words in enumerate(self.words):
-            size = max((s for s in WINDOWS if s + 2 <= len(words)), default=len(words))
-            if size:
+            width = min(SHINGLE, len(words))
+            n = len(words) - width + 1 if width else 0
+            at = table.first[i] + np.arange(n)
+            self.shingles.append(span_hashes(table, at, at + width))
+            self.lost.append(int(n * (1 - SIMILARITY) + 1e-9))
+            if n:
+                windows = self.lost[i] + 1
+                size = n // windows + width - 1
                 prints = fingerprints(words, [size])[size]
-                found.setdefault(size, []).extend((int(prints[at]), i, at) for at in {0, (len(words) - size) // 2, len(words) - size})
+                found.setdefault(size, []).extend((int(prints[at]), i, at) for at in (w * n // windows for w in range(windows)))
         self.by_size = {s: (np.array([x[0] for x in v], np.uint64), np.array([x[1:] for x in v])) for s, v in found.items()}
         self.blocks = {}
         for size, (prints, _) in self.by_size.items():
@@ -103,18 +111,31 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 def passages(texts: pa.Array, index: ItemIndex) -> list[tuple[int, int, int, float]]:
     """Text, item, first word and similarity of each item found, once per text and item."""
-    table, best = word_table(texts, lower=True), {}
+    table, best, tried = word_table(texts, lower=True), {}, set()
+    by_width: dict[int, np.ndarray] = {}
     for size, prints in fingerprints(table.hash, list(index.by_size)).items():
         for window, item, offset in index.candidates(size, prints) if len(prints) else ():
             text = int(np.searchsorted(table.first, window, "right")) - 1
-            words, low = index.words[item], window - offset
-            if best.get((text, item), (0, 0))[1] == 1.0:
+            words, shingles, lost = index.words[item], index.shingles[item], index.lost[item]
+            if (item, text, window - offset) in tried:
                 continue
-            for start in range(max(low - 2, table.first[text]), min(low + 3, table.first[text + 1])):
-                score = weighted_similarity(table.hash[start : min(start + len(words), table.first[text + 1])], words)
-                if score >= SIMILARITY and score > best.get((text, item), (0, 0))[1]:
-                    best[text, item] = int(start - table.first[text]), score
-    return [(text, item, start, score) for (text, item), (start, score) in sorted(best.items())]
+            tried.add((item, text, window - offset))
+            # words put in or left out before the window move the passage's start
+            low, end = max(window - offset - lost, table.first[text]), table.first[text + 1]
+            starts = np.arange(low, min(window - offset + lost + 1, end))
+            width = min(SHINGLE, len(words))
+            if width not in by_width:
+                at = np.arange(len(table.hash) - width + 1)
+                by_width[width] = span_hashes(table, at, at + width)
+            own = by_width[width][low : max(low, min(window - offset + lost + len(words), end) - width + 1)]
+            shared = np.r_[0, np.cumsum(np.isin(own, shingles))]
+            among = shared[np.minimum(starts - low + len(shingles), len(own))] - shared[np.minimum(starts - low, len(own))]
+            for start in starts[among >= len(shingles) - lost].tolist():
+                score = weighted_similarity(table.hash[start : min(start + len(words), end)], words)
+                first, most = best.get((text, item), (0, 0))
+                if score >= SIMILARITY and (score, -start) > (most, -first):
+                    best[text, item] = start, score
+    return [(text, item, int(start - table.first[text]), score) for (text, item), (start, score) in sorted(best.items())]
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
