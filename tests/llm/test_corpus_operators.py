@@ -183,6 +183,14 @@ def test_page_text(spark):
     assert got == {1: "A & B One two three", 2: "", 3: ""} | {10 + i: f"Text {i}" for i in range(12)}
 
 
+def test_wrappers_and_headings_of_articles_are_kept():
+    read = lambda page: " ".join(b.text for b in page_text.page_blocks(page))
+    assert read("<div class='content has-sidebar'><p>Text</p><div class='sidebar'>no</div></div>") == "Text"
+    assert read("<form id='page'><div class='article-header'><h1>Title</h1></div><p>Text</p></form>") == "Title Text"
+    assert read("<div class='search'>no<article><div class='header'>Title</div>Text</article></div>") == "Title Text"
+    assert read("<article>Text</article><div class='comments'><article>no</article></div><div hidden><main>no</main></div>") == "Text"
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/ä b", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", "é\r\n\r\n" * 50_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

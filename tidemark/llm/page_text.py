@@ -2,7 +2,7 @@
 
 Pages are parsed into a tree of elements. What a page always holds apart from its article is
 dropped by element and by name: scripts, styles, menus, headers, footers, sidebars, notices,
-adverts, forms and comments. Then each remaining element's subtree is hashed, and the pages of
+adverts and comments. Then each remaining element's subtree is hashed, and the pages of
 each host that hold it are counted in Spark; subtrees that recur across many pages of their
 host are site template and go too.
 """
@@ -26,13 +26,13 @@ TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.2
 
 RAW = frozenset("script style textarea title iframe noscript template xmp noembed noframes".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-DROPPED = RAW | frozenset("head nav header footer aside form menu button select svg math object canvas audio video dialog".split())
+DROPPED = RAW | frozenset("head nav header footer aside menu button select svg math object canvas audio video dialog".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
-#: Words in a class, id or role that name parts of a page other than its article.
+#: Whole class names, ids and roles of the parts of a page other than its article.
 BESIDE = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|"
+    r"(?i)(?:site[-_])?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|"
     r"header|masthead|footer|comments?|disqus|replies|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|pagination|pager|"
-    r"complementary|contentinfo|form)(?=$|[\s_-])"
+    r"complementary|contentinfo)(?:[-_](?:area|bar|block|box|container|form|links|list|posts|section|thread|widget|wrapper))?"
 )
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
 NAMED = re.compile(r"""(?i)\b(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
@@ -41,14 +41,19 @@ SPACE = re.compile(r"\s+")
 CLOSES = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
-def _beside(attributes: str) -> bool:
+#: Whether an element's text is kept, stands beside the article, or is never shown.
+KEPT, ASIDE, HIDDEN = range(3)
+
+
+def _standing(attributes: str, in_article: bool) -> int:
+    found = KEPT
     for name, value in NAMED.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"(?i)display\s*:\s*none", value):
-            return True
-        if name in ("class", "id", "role") and BESIDE.search(value):
-            return True
-    return False
+            return HIDDEN
+        if name in ("class", "id", "role") and any(BESIDE.fullmatch(x) and not (in_article and x.lower() == "header") for x in value.split()):
+            found = ASIDE
+    return found
 
 
 @dataclass
@@ -58,28 +63,31 @@ class Block:
     text: str
     holders: tuple[int, ...]
     article: bool
+    wrapped: bool  # whether the article stands in a part that is otherwise dropped
 
 
 def page_blocks(page: str) -> list[Block]:
-    """The page's blocks of text in page order, without those of its named side parts."""
+    """The page's blocks of text in page order, without those of its named side parts.
+
+    An article in such a part is kept if the page has no other: the part then wraps the page."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, bool]] = []  # name, number, whether its text is dropped
+    stack: list[tuple[str, int, int, bool]] = []  # name, number, standing, whether in a wrapped article
     run: list[str] = []
     number = at = 0
 
     def inside_article() -> bool:
-        return any(name in ("article", "main") for name, _, _ in stack)
+        return any(name in ("article", "main") for name, *_ in stack)
 
     def end_block() -> None:
         text = SPACE.sub(" ", html.unescape("".join(run))).strip()
         run.clear()
         if text:
-            blocks.append(Block(text, tuple(n for name, n, _ in stack if name not in INLINE), inside_article()))
+            blocks.append(Block(text, tuple(n for name, n, *_ in stack if name not in INLINE), inside_article(), bool(stack and stack[-1][3])))
 
     while at < len(page):
         found = TOKEN.search(page, at)
         text = page[at : found.start()] if found else page[at:]
-        if text and not (stack and stack[-1][2]):
+        if text and not (stack and stack[-1][2] != KEPT):
             run.append(text)
         if not found:
             break
@@ -101,10 +109,17 @@ def page_blocks(page: str) -> list[Block]:
             if stack and stack[-1][0] in CLOSES.get(name, ()):
                 stack.pop()
             number += 1
-            by_name = name in DROPPED and not (name == "header" and inside_article())
-            aside = name not in ("html", "body", "article", "main") and _beside(attributes)
-            stack.append((name, number, bool(stack and stack[-1][2]) or by_name or aside))
+            _, _, around, wrapped = stack[-1] if stack else ("", 0, KEPT, False)
+            declared = name in ("article", "main")
+            own = KEPT if declared or name in ("html", "body") else _standing(attributes, inside_article())
+            if name in DROPPED and not (name == "header" and inside_article()):
+                own = max(own, ASIDE)
+            if declared and around == ASIDE and not inside_article():
+                around, wrapped = KEPT, True
+            stack.append((name, number, max(around, own), wrapped))
     end_block()
+    if any(b.article and not b.wrapped for b in blocks):
+        return [b for b in blocks if not b.wrapped]
     return blocks
 
 
