@@ -191,6 +191,13 @@ def test_wrappers_and_headings_of_articles_are_kept():
     assert read("<article>Text</article><div class='comments'><article>no</article></div><div hidden><main>no</main></div>") == "Text"
 
 
+def test_template_in_articles_goes_and_teasers_hide_no_text(spark):
+    body = "<main><div>Always here</div><p>Text {0}</p></main>", "<div>Long text of page {0}, told in full</div><article>Teaser {0}</article>"
+    rows = [(100 * k + i, f"http://{k}.example/{i}", page.format(i)) for k, page in enumerate(body) for i in range(12)]
+    got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"), Scratch(spark, "t")).collect()}
+    assert got == {i: f"Text {i}" for i in range(12)} | {100 + i: f"Long text of page {i}, told in full Teaser {i}" for i in range(12)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/ä b", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "u", "é\r\n\r\n" * 50_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

@@ -23,6 +23,8 @@ from tidemark.llm.words import text_slices
 
 #: A subtree on so many pages of a host, and on this share of them at least, is template.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.2
+#: Declared articles with less than this share of a page's text are teasers beside its main text.
+ARTICLE_SHARE = 1 / 3
 
 RAW = frozenset("script style textarea title iframe noscript template xmp noembed noframes".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -133,25 +135,17 @@ def subtree_hashes(blocks: list[Block]) -> dict[int, int]:
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A page with a declared article gives its text; any other its blocks with their subtrees'
-    hashes. Both give the hashes of all subtrees outside articles, to be counted."""
-    kind = pa.list_(pa.struct([("text", pa.string()), ("subtrees", pa.list_(pa.int64()))]))
+    """Each page's blocks with the hashes of the subtrees around them, and a hash of its text."""
+    kind = pa.list_(pa.struct([("text", pa.string()), ("article", pa.bool_()), ("subtrees", pa.list_(pa.int64()))]))
     for batch in batches:
         for part in text_slices(batch, "html"):
-            texts, rest, seen, looks = [], [], [], []
+            rows, looks = [], []
             for page in part["html"].to_pylist():
                 blocks = page_blocks(page or "")
-                article = [b.text for b in blocks if b.article]
-                outside = [b for b in blocks if not b.article]
-                hashes = subtree_hashes(outside)
-                texts.append(" ".join(article) if article else None)
-                rest.append([] if article else [{"text": b.text, "subtrees": [hashes[n] for n in b.holders]} for b in outside])
-                seen.append(sorted(set(hashes.values())))
+                hashes = subtree_hashes(blocks)
+                rows.append([{"text": b.text, "article": b.article, "subtrees": [hashes[n] for n in b.holders]} for b in blocks])
                 looks.append(xxhash.xxh3_64_intdigest("\0".join(b.text for b in blocks).encode("utf-8", "replace")) - (1 << 63))
-            yield pa.RecordBatch.from_arrays(
-                [part["page_id"], part["url"], pa.array(texts, pa.string()), pa.array(rest, kind), pa.array(seen, pa.list_(pa.int64())), pa.array(looks, pa.int64())],
-                ["page_id", "url", "text", "blocks", "seen", "look"],
-            )
+            yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], pa.array(rows, kind), pa.array(looks, pa.int64())], ["page_id", "url", "blocks", "look"])
 
 
 def extract_text(pages: DataFrame, scratch: Scratch) -> DataFrame:
@@ -159,28 +153,30 @@ def extract_text(pages: DataFrame, scratch: Scratch) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``. Character references are decoded, white
     space within a block becomes one space, and blocks are joined in page order by one space.
-    If a page declares its article (``article`` or ``main``), that is its text; elsewhere
-    subtrees that recur on the host's pages are removed. Pages that read alike count as one, so
+    Subtrees that recur on the host's pages are removed. Of what is left, a declared article
+    (``article`` or ``main``) is the text, unless it is but a small part. Pages that read alike count as one, so
     copies of an article aren't taken for a template. A null page is empty, pages without a
     valid ``url`` form one host, and repeated rows are each returned.
     """
     kinds = {c: pages.schema[c].dataType.simpleString() for c in ("page_id", "url")}
     parsed = pages.select("page_id", "url", "html").mapInArrow(
         _parsed,
-        f"page_id {kinds['page_id']}, url {kinds['url']}, text string, blocks array<struct<text string, subtrees array<bigint>>>, seen array<bigint>, look bigint",
+        f"page_id {kinds['page_id']}, url {kinds['url']}, blocks array<struct<text string, article boolean, subtrees array<bigint>>>, look bigint",
     )
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     parsed = scratch.keep(parsed.withColumns({"host": host, "row": F.monotonically_increasing_id()}), "parsed")
 
+    parsed = parsed.withColumn("seen", F.array_distinct(F.flatten("blocks.subtrees")))
     looks = parsed.groupBy("host", "look").agg(F.first("seen").alias("seen"))
     counts = looks.select("host", F.explode("seen").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("pages"))
     sizes = looks.groupBy("host").agg(F.count("*").alias("all_pages"))
     template = counts.where(F.col("pages") >= TEMPLATE_PAGES).join(sizes, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
     template = scratch.keep(template.select("host", "subtree"), "template")
 
-    undeclared = parsed.where("text is null")
-    held = undeclared.select("row", "host", F.explode("seen").alias("subtree")).join(template, ["host", "subtree"])
+    held = parsed.select("row", "host", F.explode("seen").alias("subtree")).join(template, ["host", "subtree"])
     gone = held.groupBy("row").agg(F.collect_set("subtree").alias("gone"))
     left = F.expr("filter(blocks, b -> gone is null or not arrays_overlap(b.subtrees, gone))")
-    cleaned = undeclared.join(gone, "row", "left").withColumn("text", F.array_join(F.transform(left, lambda b: b["text"]), " "))
-    return parsed.where("text is not null").select("page_id", "url", "text").union(cleaned.select("page_id", "url", "text"))
+    texts = parsed.join(gone, "row", "left").select("page_id", "url", left.alias("left"))
+    every = F.array_join("left.text", " ")
+    article = F.array_join(F.filter("left", lambda b: b["article"])["text"], " ")
+    return texts.select("page_id", "url", F.when(F.length(article) >= ARTICLE_SHARE * F.length(every), article).otherwise(every).alias("text"))
