@@ -2,8 +2,7 @@
 
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, tables_dir)`` and returns a
 DataFrame that is written as Parquet before the next step reads it. All but the last return
-the columns of the documents table; the last gives the words that the mix takes from each
-document left. ``run`` applies them all to the documents of a folder of tables.
+the columns of the documents table; the last gives the text of the mix, slot by slot. ``run`` applies them all to the documents of a folder of tables.
 """
 
 from __future__ import annotations
@@ -43,8 +42,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Plan the mix: how many words of each document it takes."""
-    return mixing.words_taken(docs, Scratch(spark, "mix"))
+    """Mix the documents: repeat, cut and interleave their texts."""
+    return mixing.mixed_text(docs, Scratch(spark, "mix"))
 
 
 STAGES = [

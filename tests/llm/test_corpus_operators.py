@@ -129,6 +129,17 @@ def test_mix_meets_targets_and_repeats(spark, docs, texts):
         assert abs(sum(r.taken for r in own) - own[0].target) <= max(5 * mixing.BLOCK_WORDS, 0.02 * own[0].target)
 
 
+def test_mixed_text_holds_the_words_taken(spark, docs, texts):
+    rows = mixing.mixed_text(docs, Scratch(spark, "t")).collect()
+    taken = {r.doc_id: r.taken for r in mixing.words_taken(docs, Scratch(spark, "t")).collect()}
+    assert [r.slot for r in rows] == sorted({r.slot for r in rows})
+    for r in rows:
+        assert r.text.split() == [w for p in r.pieces for w in texts[p.doc_id].split()[p.first_word : p.first_word + p.words]]
+        for p in r.pieces:
+            taken[p.doc_id] -= p.words
+    assert not any(taken.values())
+
+
 def test_benchmark_items_are_found(spark):
     rng = random.Random(3)
     item, edited = _words(rng, 40), _words(rng, 40)

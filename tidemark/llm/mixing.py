@@ -66,23 +66,24 @@ def mix_sources(docs: DataFrame, scratch: Scratch, weights: Sequence[float] = (5
 
     Returns two tables. The first has a row per document: ``doc_id``, ``source``, ``size`` (words;
     0 for a null text), ``source_no``, ``source_size``, ``target`` (words of its source in the
-    mix) and ``start`` (its place in its source). The second has a row for each piece of the mix:
-    ``slot``, ``source_no``, ``start`` of the document, and ``words`` taken from it there. Null
+    mix), ``start`` (its place in its source) and ``text_hash``. The second has a row for each piece
+    of the mix: ``slot``, ``place`` (its first word in the slot), ``source_no``, ``start``, ``doc_id``
+    and ``text_hash`` of the document, and ``first_word`` and ``words`` taken from it there. Null
     sources form one source; repeated rows are documents of their own; texts without words take
     no part. The same input gives the same mix again.
     """
-    sized = scratch.keep(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    sized = scratch.keep(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash")), "sizes")
     sources = scratch.keep(source_targets(sized, weights), "sources")
     n_docs, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
 
     order = F.xxhash64("doc_id", F.lit(seed))
     placed = sized.join(sources.withColumnRenamed("source", "name"), F.expr("source <=> name")).drop("name")
     placed = placed.withColumns({"order": order, "chunk": F.shiftright(order, 24) % F.lit(n_docs // CHUNK + 1)})
-    so_far = Window.partitionBy("source_no", "chunk").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("source_no", "chunk").orderBy("order", "doc_id", "size", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
     inside = placed.withColumn("inside", F.coalesce(F.sum("size").over(so_far), F.lit(0)))
     laid = inside.join(_running(placed, "source_no", "chunk", F.sum("size")), ["source_no", "chunk"])
     laid = scratch.keep(
-        laid.select("doc_id", "source", "size", "source_no", "source_size", "target", (F.col("inside") + F.col("earlier")).alias("start")),
+        laid.select("doc_id", "source", "size", "source_no", "source_size", "target", (F.col("inside") + F.col("earlier")).alias("start"), "text_hash"),
         "laid",
     )
 
@@ -106,9 +107,30 @@ def mix_sources(docs: DataFrame, scratch: Scratch, weights: Sequence[float] = (5
     blocks = turns.where("low < high").withColumn(
         "block", F.explode(F.sequence(F.floor(F.col("low") / BLOCK_WORDS), F.floor((F.col("high") - 1) / BLOCK_WORDS)))
     )
-    part = F.least("high", (F.col("block") + 1) * BLOCK_WORDS) - F.greatest("low", F.col("block") * BLOCK_WORDS)
-    pieces = blocks.select("source_no", "block", "start", part.alias("words")).join(ranked, ["source_no", "block"])
-    return laid, pieces.select("slot", "source_no", "start", "words")
+    begin = F.greatest("low", F.col("block") * BLOCK_WORDS)
+    part = {"words": F.least("high", (F.col("block") + 1) * BLOCK_WORDS) - begin, "first_word": begin - F.col("low"), "place": begin - F.col("block") * BLOCK_WORDS}
+    pieces = blocks.withColumns(part).join(ranked, ["source_no", "block"])
+    return laid, pieces.select("slot", "place", "source_no", "start", "doc_id", "text_hash", "first_word", "words")
+
+
+def mixed_text(docs: DataFrame, scratch: Scratch, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
+    """The mix itself, in order: a row per ``slot`` with its ``text`` and the ``pieces`` it is made of
+    (``place`` in the slot, ``doc_id``, ``first_word`` in the document, ``words``).
+
+    White space between a piece's words is kept; pieces of a slot are joined by a line's end."""
+    _, pieces = mix_sources(docs, scratch, weights)
+    key = [F.coalesce("doc_id", F.lit(0)).alias("id"), "text_hash"]
+    lists = pieces.groupBy(*key).agg(F.collect_list(F.struct("slot", "place", "doc_id", "first_word", "words")).alias("pieces"))
+    texts = docs.withColumn("text_hash", F.xxhash64("text")).select(*key, "text").join(lists, ["id", "text_hash"])
+    words = F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]++[\x20\x09-\x0D]*+)"), F.lit(1))
+    # the inner array is a variable of the outer function, so that a text is split only once
+    cut = lambda split: F.transform("pieces", lambda p: p.withField("text", F.rtrim(F.array_join(F.slice(split, (p["first_word"] + 1).cast("int"), p["words"].cast("int")), ""))))
+    # rows that are alike share their pieces, which are then cut from each of them
+    found = texts.select(F.explode(F.flatten(F.transform(F.array(words), cut))).alias("p")).select("p.*")
+    piece = F.struct("place", "doc_id", "first_word", "words", "text")
+    slots = found.groupBy("slot").agg(F.array_sort(F.collect_set(piece)).alias("pieces"))
+    slots = slots.select("slot", F.array_join("pieces.text", "\n").alias("text"), F.transform("pieces", lambda p: p.dropFields("text")).alias("pieces"))
+    return scratch.keep(slots, "slots").orderBy("slot")
 
 
 def words_taken(docs: DataFrame, scratch: Scratch, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
