@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.llm import decontaminate, line_frequency, mixing, near_copies, page_text, repeated_bytes, sentence_spans, token_totals, toxicity, warc
+from tidemark.llm import centroids, decontaminate, line_frequency, line_index, mixing, near_copies, page_text, repeated_bytes, resampling, sentence_spans, token_totals, toxicity, warc
 from tidemark.llm.scratch import Scratch
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
@@ -81,3 +82,31 @@ def corpus_token_totals(spark: SparkSession, tables_dir: str, tokenizer: str | N
 def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes that each document loses when every repeated string of 100 bytes is removed."""
     return repeated_bytes.remove_repeated_bytes(_table(spark, tables_dir, "documents"), Scratch(spark, "bytes")).drop("kept")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document scored by how much its words are like those of the benchmark; a quarter of
+    those with 20 words or more is drawn, and ranked."""
+    docs, target = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    return resampling.draw_documents(docs, target, Scratch(spark, "resampling"))
+
+
+def documents_without_frequent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document loses when lines that ten documents hold go from all of them,
+    and a digest of what is left."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    index = line_index.LineIndex(spark, Scratch(spark, "lines").root)
+    index.apply("documents", added=docs)
+    left = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return index.drop_lines(docs).select("doc_id", "n_lines", "n_dropped", left.alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding with its cluster, its squared distance to the centroid, the sums of
+    these distances, and a digest of the centroid."""
+    found = centroids.cluster_vectors(_table(spark, tables_dir, "embeddings"), Scratch(spark, "clusters"))
+    sums = {r.cluster: r.inertia for r in found.members.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    rows = [(i, sums.get(i, 0), sum(sums.values()), d) for i, d in enumerate(digests)]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.members.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
