@@ -4,7 +4,8 @@ Snapshots come from the DuckDB statement of the users rules, so neither the pars
 the fold shares code with the library. Each drop is applied in day order:
 
 * the current version of a key is its last in version order (valid_from, opened_on
-  NULL first, the stored is_current false first, then the attributes);
+  NULL first, the stored is_current false first, the stored valid_to NULL last, then the
+  attributes);
 * a snapshot row opens a version when its key has none or a tracked value differs from
   the current version (NULLs equal);
 * an opened version replaces a stored one with the same valid_from and opened_on, and is
@@ -33,6 +34,7 @@ def order_key(v: dict):
         _nf(v["valid_from"]),
         _nf(v["opened_on"]),
         _nf(v["is_current"]),
+        (v["valid_to"] is None, v["valid_to"]),
         *[_nf(v[c]) for c in TIES],
     )
 

@@ -156,7 +156,9 @@ def dimension_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame
     """Keys of the stored dimension without exactly one current version, or with
     gaps, overlaps, inverted or empty intervals, or flags that contradict the end."""
     d = user_dimension(spark, tables_dir)
-    w = Window.partitionBy("user_id").orderBy(F.col("valid_from").asc_nulls_first(), F.col("is_current").asc_nulls_first())
+    w = Window.partitionBy("user_id").orderBy(
+        F.col("valid_from").asc_nulls_first(), F.col("is_current").asc_nulls_first(), F.col("valid_to").asc_nulls_last()
+    )
     nxt = F.lead("valid_from").over(w)
     is_last = F.lead(F.lit(1)).over(w).isNull()
     marked = d.withColumns({"__next": nxt, "__last": is_last})
@@ -192,7 +194,7 @@ def users_absent_from_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     drops = lines.select(DAY).distinct()
     drops = drops.withColumn("idx", F.row_number().over(Window.orderBy(DAY)))
     n_drops = drops.agg(F.max("idx")).scalar()
-    seen = snaps.join(F.broadcast(drops), DAY).select("user_id", "idx")
+    seen = snaps.join(drops, DAY).select("user_id", "idx")
     stored = user_dimension(spark, tables_dir).select("user_id").distinct().withColumn("idx", F.lit(0))
     marks = seen.unionByName(stored)
     w = Window.partitionBy("user_id").orderBy("idx")
@@ -204,8 +206,8 @@ def users_absent_from_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("idx").alias("__seen_idx"),
         F.explode(F.sequence(lo, hi)).alias("__idx"),
     )
-    named = absent.join(F.broadcast(drops.select(F.col("idx").alias("__idx"), DAY)), "__idx").join(
-        F.broadcast(drops.select(F.col("idx").alias("__seen_idx"), F.col(DAY).alias("last_seen"))),
+    named = absent.join(drops.select(F.col("idx").alias("__idx"), DAY), "__idx").join(
+        drops.select(F.col("idx").alias("__seen_idx"), F.col(DAY).alias("last_seen")),
         "__seen_idx",
         "left",
     )
@@ -256,7 +258,8 @@ SELECT {_F}, CAST(played_at AS DATE) AS event_date, snapshot_date FROM (
 DIMENSION_DEFECTS_SQL = """WITH marked AS (
   SELECT *, lead(valid_from) OVER w AS next_from, lead(1) OVER w IS NULL AS is_last
   FROM user_dimension
-  WINDOW w AS (PARTITION BY user_id ORDER BY valid_from ASC NULLS FIRST, is_current ASC NULLS FIRST)
+  WINDOW w AS (PARTITION BY user_id ORDER BY valid_from ASC NULLS FIRST, is_current ASC NULLS FIRST,
+               valid_to ASC NULLS LAST)
 ), counted AS (
   SELECT user_id, count(*) AS versions,
          count(*) FILTER (WHERE is_current) AS current_versions,

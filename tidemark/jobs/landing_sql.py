@@ -181,6 +181,7 @@ current_versions AS (
     SELECT *, row_number() OVER (
       PARTITION BY user_id
       ORDER BY valid_from DESC NULLS LAST, opened_on DESC NULLS LAST, is_current DESC NULLS LAST,
+               valid_to DESC NULLS FIRST,
                {VERSION_TIES_DESC}) AS pos
     FROM stored
   ) WHERE pos = 1
@@ -215,6 +216,7 @@ kept AS (
     FROM candidates
     WINDOW w AS (PARTITION BY user_id
                  ORDER BY valid_from ASC NULLS FIRST, opened_on ASC NULLS FIRST, is_current ASC NULLS FIRST,
+                 valid_to ASC NULLS LAST,
                  {VERSION_TIES_ASC})
   )
   WHERE NOT (opened AND pos > 1 AND plan_tier IS NOT DISTINCT FROM prev_plan_tier
@@ -228,6 +230,7 @@ applied AS (
   FROM kept
   WINDOW w AS (PARTITION BY user_id
                ORDER BY valid_from ASC NULLS FIRST, opened_on ASC NULLS FIRST, is_current ASC NULLS FIRST,
+                 valid_to ASC NULLS LAST,
                  {VERSION_TIES_ASC})
 )"""
 

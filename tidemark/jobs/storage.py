@@ -55,16 +55,12 @@ def declared_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return declared.read(spark, name)
 
 
-def _days_of(df: DataFrame) -> list:
-    return [r[0] for r in df.select(DAY).distinct().collect()]
-
-
 def merge_insert_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert-only merge of every landing row keyed on play_id and day with plain
     equality; returns the table afterwards."""
     name, _ = _declared_target(spark, "merge_insert_keyed", tables_dir)
-    source = landing_batch(play_lines(spark, tables_dir))
-    days = _days_of(source)
+    lines = play_lines(spark, tables_dir)
+    source, days = landing_batch(lines), plays.landing_days(lines)
     target = declared.read(spark, name).where(F.col(DAY).isin(days))
     run = workspace.run_folder(spark, "merge_insert_keyed_batch")
     merge.rows_to_insert_keyed(source, target, ["play_id", DAY]).write.parquet(run)
@@ -72,12 +68,11 @@ def merge_insert_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return declared.read(spark, name)
 
 
-def load_declared(spark: SparkSession, name: str, source: DataFrame, staging: str) -> DataFrame:
-    """Null-safe insert-only load: one row per new key (day + every source column).
-    The inserted rows are staged first, so they can be returned after the append."""
-    days = _days_of(source)
-    target = declared.read(spark, name).where(F.col(DAY).isin(days))
-    merge.rows_to_insert_nullsafe(source, target, KEY).write.parquet(staging)
+def load_declared(spark: SparkSession, name: str, lines: DataFrame, staging: str) -> DataFrame:
+    """Null-safe insert-only load of landing lines: one row per new key (day + every source
+    column). The inserted rows are staged first, so they can be returned after the append."""
+    target = declared.read(spark, name).where(F.col(DAY).isin(plays.landing_days(lines)))
+    merge.rows_to_insert_nullsafe(landing_batch(lines), target, KEY).write.parquet(staging)
     inserted = spark.read.parquet(staging)
     declared.insert(spark, name, inserted)
     return inserted.select(*DECLARED_COLUMNS)
@@ -87,13 +82,13 @@ def merge_insert_nullsafe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the re-dropped days into the stored raw table; returns the inserted rows."""
     name, run = _declared_target(spark, "merge_insert_nullsafe", tables_dir)
     lines = play_lines(spark, tables_dir).where(F.col(DAY).isin(*REDROP_DAYS))
-    return load_declared(spark, name, landing_batch(lines), f"{run}/inserted")
+    return load_declared(spark, name, lines, f"{run}/inserted")
 
 
 def plays_declared_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landing drop into the declared raw table; returns the whole table."""
     name, run = _declared_target(spark, "plays_declared_load", tables_dir)
-    load_declared(spark, name, landing_batch(play_lines(spark, tables_dir)), f"{run}/inserted")
+    load_declared(spark, name, play_lines(spark, tables_dir), f"{run}/inserted")
     return declared.read(spark, name)
 
 

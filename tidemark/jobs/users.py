@@ -285,6 +285,7 @@ SELECT {_U}, valid_from, lead(valid_from) OVER w AS valid_to,
 FROM unioned
 WINDOW w AS (PARTITION BY user_id
              ORDER BY valid_from ASC NULLS FIRST, opened_on ASC NULLS FIRST, is_current ASC NULLS FIRST,
+                      valid_to ASC NULLS LAST,
                       {landing_sql.VERSION_TIES_ASC})"""
 
 APPLIED_SNAPSHOT_SQL = landing_sql.scd2_applied_sql(SNAPSHOT_DAY)

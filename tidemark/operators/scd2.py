@@ -6,7 +6,8 @@ A dimension holds one row per version: the entity's attributes, ``valid_from``,
 this library managed the table).
 
 Versions of a key are ordered by ``valid_from``, then ``opened_on`` (NULL first), then
-the stored ``is_current`` (false first); a key's current version is its last.
+the stored ``is_current`` (false first) and ``valid_to`` (NULL last); a key's current version is
+its last.
 
 Any table can be kept this way: callers name its key, its tracked columns and its
 attributes; the defaults are those of the users feed.
@@ -66,10 +67,15 @@ def tie_break(columns: Sequence[str], key: str = KEY, tracked: Sequence[str] = f
     return [*tracked, *others]
 
 
+def version_order(columns: Sequence[str] = feeds.USERS_FIELDS, key: str = KEY, tracked: Sequence[str] = feeds.USERS_TRACKED) -> Column:
+    """A struct that is greater for a later version of a key; NULLs come first in all its fields."""
+    open_end = F.col("valid_to").isNull().alias("open_end")
+    return F.struct("valid_from", "opened_on", "is_current", open_end, "valid_to", *tie_break(columns, key, tracked))
+
+
 def version_window(columns: Sequence[str] = feeds.USERS_FIELDS, key: str = KEY, tracked: Sequence[str] = feeds.USERS_TRACKED):
     """The versions of each key, first to last."""
-    order = ("valid_from", "opened_on", "is_current", *tie_break(columns, key, tracked))
-    return Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return Window.partitionBy(key).orderBy(version_order(columns, key, tracked))
 
 
 def split_current_history(dim: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,8 +93,7 @@ def label_sides(dim: DataFrame) -> DataFrame:
 def current_versions(dim: DataFrame, key: str = KEY, tracked: Sequence[str] = feeds.USERS_TRACKED) -> DataFrame:
     """The last version of each key in version order (one row per key)."""
     dim = with_opened_on(dim)
-    order = ("valid_from", "opened_on", "is_current", *tie_break(dim.columns, key, tracked))
-    w = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    w = Window.partitionBy(key).orderBy(version_order(dim.columns, key, tracked).desc())
     return dim.withColumn("__pos", F.row_number().over(w)).where(F.col("__pos") == 1).drop("__pos")
 
 
@@ -175,8 +180,8 @@ def _apply_marked(
     whole_key = Window.partitionBy(key)
 
     # (1, 2) a snapshot row opens a version if its key is new or a tracked value changed; the
-    # greatest struct is the last version, as the struct's fields are in version order
-    order = F.struct("valid_from", "opened_on", "is_current", *tie_break(attributes, key, tracked))
+    # greatest struct is the last version
+    order = version_order(attributes, key, tracked)
     last = F.max(F.when(~F.col("__opened") & F.col(key).isNotNull(), order)).over(whole_key)
     both = both.withColumn("__last", last)
     both = both.where(~F.col("__opened") | F.col("__last").isNull() | _differs(tracked, "__last.")).drop("__last")

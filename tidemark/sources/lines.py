@@ -14,7 +14,8 @@ can be kept as a table with one row per line: ``snapshot_date``, ``file_name``,
   fields are ignored.
 
 The parse is a narrow projection (``from_json`` plus ``posexplode``): no shuffle, and it
-runs inside whole-stage codegen next to the scan.
+runs inside whole-stage codegen next to the scan. Each line is parsed once. Only lines that aren't
+plainly one flat object without numbers are looked at more closely first.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+# A line that can only be one object or broken: its only closing brace ends it. It has no array, and
+# no value that begins like a number; a colon after a digit, as in a time, isn't before a value.
+FLAT_OBJECT = r'^\{(?:[^}\[:]++|:(?!\s*+[-0-9])|(?<=[0-9T]):)*+\}\z'
 # A number outside strings, after what stands before it. Possessive, so linear in the line.
 BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 # Strict JSON: no single-quoted names or strings, no bare NaN or Infinity.
@@ -41,8 +45,7 @@ def is_one_value(line: Column) -> Column:
     where its value ends does the second one stay in place."""
     mark = F.xxhash64(line).cast("string")  # which no line can hold by chance
     both = F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]'))
-    pair = F.from_json(both, ArrayType(StringType()), STRICT_JSON)
-    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == mark), F.lit(False))
+    return F.get(F.from_json(both, ArrayType(StringType()), STRICT_JSON), F.lit(1)) == mark
 
 
 def parsed_objects(line: Column, fields: Sequence[str]) -> Column:
@@ -53,8 +56,10 @@ def parsed_objects(line: Column, fields: Sequence[str]) -> Column:
     written with; whether a line is valid is judged on the line itself."""
     kind = ArrayType(object_schema(fields))
     quoted = F.regexp_replace(line, BARE_NUMBER, '$1"$2"')
-    objs = F.from_json(F.when(line.rlike(r"^\s*[\[{]") & is_one_value(line), quoted), kind, STRICT_JSON)
-    return F.when(~F.exists(objs, lambda o: o.isNull()), objs)
+    has_null = F.exists(F.from_json(line, ArrayType(object_schema(["_"])), STRICT_JSON), lambda o: o.isNull())
+    sound = line.rlike(r"^\s*[\[{]") & is_one_value(line) & ~(line.rlike(r"^\s*\[") & has_null)
+    # branches are tried in order, so an ordinary line is parsed by the outer call alone
+    return F.from_json(F.when(line.rlike(FLAT_OBJECT), line).when(sound, quoted), kind, STRICT_JSON)
 
 
 def is_blank(line: Column) -> Column:
@@ -82,22 +87,15 @@ def parse_lines(
     which together with ``file_name`` identify it.
     """
     schema = object_schema(fields)
-    objs = parsed_objects(F.col(line_col), fields)
     carry = list(keep) + (["line_no"] if position and "line_no" not in keep else [])
-    staged = lines.where(~is_blank(F.col(line_col))).select(
-        *[F.col(c) for c in carry],
-        F.col(line_col).alias("_line"),
-        objs.alias("_objs"),
-    )
-    broken_row = F.array(F.lit(None).cast(schema))
-    exploded = staged.select(
-        *[F.col(c) for c in carry],
-        F.when(F.col("_objs").isNull(), F.col("_line")).alias("_corrupted"),
-        F.posexplode(F.coalesce(F.col("_objs"), broken_row)).alias("element", "_obj"),
+    # a broken line gives one NULL object, a valid one never does
+    objs = F.coalesce(parsed_objects(F.col(line_col), fields), F.array(F.lit(None).cast(schema)))
+    exploded = lines.where(~is_blank(F.col(line_col))).select(
+        *[F.col(c) for c in carry], F.col(line_col).alias("_line"), F.posexplode(objs).alias("element", "_obj")
     )
     out = [F.col(c) for c in carry] + [F.col("_obj").getField(f).alias(f) for f in fields]
     if corrupt:
-        out.append(F.col("_corrupted"))
+        out.append(F.when(F.col("_obj").isNull(), F.col("_line")).alias("_corrupted"))
     if position:
         out.append(F.col("element"))
     return exploded.select(*out)
@@ -105,16 +103,22 @@ def parse_lines(
 
 def read_landing(spark: SparkSession, root: str, feed: str, day: str = "*") -> DataFrame:
     """The lines of the JSON-lines files in ``<root>/<feed>/<day>/``, by default of all days,
-    with the path of the file that each was read from."""
-    path = F.col("_metadata.file_path")
-    return spark.read.text(f"{root.rstrip('/')}/{feed}/{day}").select(
+    with the path of the file that each was read from. Only a line feed ends a line."""
+    path = decoded_path(F.col("_metadata.file_path"))
+    return spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/{feed}/{day}").select(
         F.element_at(F.split(path, "/"), -2).alias("snapshot_date"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.element_at(F.split(path, "/"), -1).alias("file_name"),
         F.col("value").alias("line"),
         path.alias("source_file"),
     )
 
 
+def decoded_path(uri: Column) -> Column:
+    """A file's path as it is named, from the encoded form in which Spark gives it; there a plus
+    sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def with_source_file(lines: DataFrame, root: str, feed: str) -> DataFrame:
     """``lines`` with ``source_file``: as read with them, else their path under ``root``."""
     if "source_file" in lines.columns:

@@ -139,8 +139,7 @@ def merge_into_declared(lines: DataFrame, batch_rows, table_name: str, staging_r
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        source = batch_rows(batch)
-        days = [r[0] for r in source.select(DAY).distinct().collect()]
+        source, days = batch_rows(batch), plays.landing_days(batch)
         if not days:
             return
         target = declared.read(spark, table_name).where(F.col(DAY).isin(days))
