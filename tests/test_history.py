@@ -221,5 +221,5 @@ def test_a_stopped_rebuild_loses_nothing(spark, small, folded, tmp_path, monkeyp
     for day in days[3:]:
         plan.deliver_day(t, lines, day, "/landing", base)
     con, expected = folded
-    assert t.applied_days() == days
+    assert list(t.store.applied()) == days
     assert Counter(oracle._norm(r) for r in map(tuple, t.store.read().select(*ref.COLUMNS).collect())) == Counter(oracle._norm(r) for r in expected)

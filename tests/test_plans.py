@@ -4,8 +4,10 @@ one-day read that touches only that day's folder."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.jobs import analytics, plays, reports, storage, streams, users
+from tidemark.jobs import analytics, play_lines, plays, reports, storage, streams, users
+from tidemark.plans.plays import landing_days
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -51,3 +53,21 @@ def test_one_day_read_prunes_partitions(spark, small):
 def test_streams_and_history_have_no_python(spark, small):
     for df in (streams.plays_stream_daily_counts(spark, small), users.users_history_build(spark, small)):
         assert not any(node in _plan(df) for node in PYTHON_NODES)
+
+
+def test_a_line_is_parsed_once(spark, small):
+    """One call reads the fields; the two others are for lines that aren't plainly one object."""
+    plan = _plan(plays.json_corrupt_capture(spark, small))
+    assert plan.count("from_json(") == 3
+
+
+def test_a_day_of_the_cumulative_table_writes_only_its_own_rows(spark, small, tmp_path):
+    lines, root = play_lines(spark, small), str(tmp_path / "plays")
+    files = lambda: {p: p.stat().st_mtime_ns for p in (tmp_path / "plays").rglob("*.parquet")}
+    days = landing_days(lines)
+    analytics.merge_days(lines.where(F.col("snapshot_date") != days[3]), root)
+    before = files()
+    analytics.merge_days(lines.where(F.col("snapshot_date") == days[3]), root)
+    assert before.items() <= files().items() and len(files()) > len(before)
+    late = sorted(map(str, analytics.cumulative_plays(spark, root).collect()))
+    assert late == sorted(map(str, analytics.clean_plays_upsert(spark, small).collect()))

@@ -16,7 +16,6 @@ from tidemark.operators.sketches import approx_distinct, approx_quantiles
 from tidemark.functions.time import event_date
 from tidemark.plans import plays, users
 from tidemark.sources import tables
-from tidemark.sources.dimension_store import DimensionStore
 
 DAY = "snapshot_date"
 
@@ -99,17 +98,27 @@ UPSERT_SCHEMA = StructType(feeds.CLEAN_PLAYS_SCHEMA.fields + [StructField("first
 
 
 def clean_plays_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A cumulative plays table keyed by play_id, upserted with each drop's clean rows
-    in day order; each day's result is stored as a new version (which also cuts the
-    lineage). The day filter reaches the lines scan, so each daily merge parses only
-    its own drop."""
-    lines = play_lines(spark, tables_dir)
+    """A cumulative plays table keyed by play_id: the latest delivery of each play, and the
+    first day that carried it."""
+    root = workspace.run_folder(spark, "clean_plays_upsert")
+    merge_days(play_lines(spark, tables_dir), root)
+    return cumulative_plays(spark, root)
+
+
+def merge_days(lines: DataFrame, root: str) -> None:
+    """Merge the clean rows of the drops in ``lines`` into the cumulative plays table in ``root``.
+
+    The table keeps each day's changes in a folder of their own and merges them when it is read.
+    So a day writes only its own rows, however large the table is, and merging it again, or
+    after later ones, leaves the table as if all days had come once and in order."""
     clean = plays.clean_plays(lines).where(F.col("play_id").isNotNull())
-    store = DimensionStore(spark, workspace.run_folder(spark, "clean_plays_upsert"), UPSERT_SCHEMA)
-    for day in plays.landing_days(lines):
-        batch = clean.where(F.col(DAY) == F.lit(day))
-        store.write(merge.upsert_latest(store.read(), batch, "play_id"), tag=day)
-    return store.read()
+    tables.replace_days(clean, root, plays.landing_days(lines))
+
+
+def cumulative_plays(spark: SparkSession, root: str) -> DataFrame:
+    """The cumulative plays table in ``root``, one row per play."""
+    changes = tables.read_table(spark, root, feeds.CLEAN_PLAYS_SCHEMA)
+    return merge.upsert_latest(spark.createDataFrame([], UPSERT_SCHEMA), changes, "play_id")
 
 
 def _history_versions(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -35,7 +35,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DateType, StructType, TimestampType
 
 from tidemark import feeds
 from tidemark.functions.time import conform as time_conform
@@ -234,3 +234,49 @@ def closed_by_snapshot(
     return marked.where(
         ~F.col("__opened") & F.col("__was_current") & ~F.col("is_current")
     ).select(*attributes, *VERSION_COLUMNS)
+
+
+def history_of_snapshots(
+    snapshots: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    valid_from: str,
+    day: str = "snapshot_date",
+    attributes: Sequence[str] = (),
+) -> DataFrame:
+    """The type-2 history of many snapshots (one row per ``key`` and ``day``) that starts empty, equal
+    to applying them one after another in order of ``day``.
+
+    The snapshots of a key, at most one per day, are gathered and folded in one pass, so no
+    dimension is stored in between and all keys are worked on at once. Columns: ``key``, ``tracked``,
+    ``attributes`` and those of a version."""
+    carried = [*tracked, *attributes]
+    row = F.struct(F.col(valid_from).alias("valid_from"), F.to_date(day).alias("opened_on"), *carried)
+    by_day = F.array_sort(F.collect_list(F.struct(F.col(day).alias("day"), row.alias("row"))))
+    gathered = snapshots.groupBy(key).agg(by_day.alias("__days"))
+    kind = gathered.schema["__days"].dataType.elementType["row"].dataType
+    values = lambda version: F.struct(*[version[c] for c in tracked])
+    same = lambda version, new: version.isNotNull() & values(version).eqNullSafe(values(new))
+
+    def apply(versions: Column, step: Column) -> Column:
+        # no two versions of a key open on one day, so start and day give their order
+        new = step["row"]
+        starts_by = lambda v: v["valid_from"].isNull() | F.coalesce(v["valid_from"] <= new["valid_from"], F.lit(False))
+        before = F.try_element_at(F.filter(versions, starts_by), F.lit(-1))
+        stays = same(F.try_element_at(versions, F.lit(-1)), new) | same(before, new)
+        return F.when(stays, versions).otherwise(F.array_sort(F.array_append(versions, new), _earlier_version))
+
+    empty = F.array().cast(ArrayType(kind))
+    versions = F.aggregate("__days", empty, apply)
+    each = gathered.select(key, versions.alias("__versions")).select(key, "__versions", F.posexplode("__versions").alias("__nth", "__v"))
+    end = F.get("__versions", F.col("__nth") + 1)["valid_from"]
+    last = F.size("__versions") == F.col("__nth") + 1
+    return each.select(
+        key, *[F.col("__v")[c].alias(c) for c in carried], F.col("__v.valid_from").alias("valid_from"),
+        end.alias("valid_to"), (last | end.isNull()).alias("is_current"), F.col("__v.opened_on").alias("opened_on"),
+    )
+
+
+def _earlier_version(a: Column, b: Column) -> Column:
+    order = lambda v: F.struct(v["valid_from"], v["opened_on"])
+    return F.when(order(a) < order(b), -1).when(order(a) > order(b), 1).otherwise(0)

@@ -26,7 +26,7 @@ from tidemark.functions.time import effective_time
 from tidemark.operators import scd2
 from tidemark.operators.dedup import dedup_latest
 from tidemark.operators.split import split_valid_invalid
-from tidemark.sources import tables
+from tidemark.sources import fs, tables
 from tidemark.sources.dimension_store import DimensionStore
 from tidemark.sources.lines import parse_lines, with_source_file
 
@@ -106,9 +106,15 @@ class UserTables:
     def read_rejects(self) -> DataFrame:
         return tables.read_table(self.spark, self.reject_root, feeds.USERS_REJECT_SCHEMA)
 
-    def applied_days(self) -> list[str]:
-        """Drop days already folded into the latest dimension."""
-        return self.store.applied_days()
+    def landed(self) -> dict[str, str]:
+        """The drop days in the raw table, in order, each with the state of its files."""
+        days = [d.removeprefix(f"{DAY}=") for d in fs.list_dirs(self.spark, self.raw_root) if d.startswith(f"{DAY}=")]
+        return {d: fs.fingerprint(self.spark, f"{self.raw_root}/{DAY}={d}") for d in sorted(days)}
+
+    def store_applied(self, dimension: DataFrame, day: str) -> None:
+        """Store the dimension after applying the landed drop of ``day``."""
+        state = fs.fingerprint(self.spark, f"{self.raw_root}/{DAY}={day}")
+        self.store.write(dimension, tag=day, days=self.store.applied() | {day: state})
 
 
 def land_day(t: UserTables, lines: DataFrame, day: str, landing_root: str) -> DataFrame:
@@ -125,7 +131,7 @@ def apply_stored_day(t: UserTables, stored_day: DataFrame, day: str) -> DataFram
     tables.replace_day(rejects_from_typed(typed), t.reject_root, day)
     snap = snapshot_from_typed(typed)
     current = t.store.read()
-    t.store.write(scd2.apply_snapshot(current, snap, day), tag=day)
+    t.store_applied(scd2.apply_snapshot(current, snap, day), day)
     return t.store.read()
 
 
@@ -154,7 +160,7 @@ def apply_landed_day(t: UserTables, day: str) -> None:
     the result as a new version (never over the one read)."""
     stored_day = tables.read_day(t.spark, t.raw_root, RAW_STORED_SCHEMA, day)
     snap = snapshot_from_typed(type_users(stored_day))
-    t.store.write(scd2.apply_snapshot(t.store.read(), snap, day), tag=day)
+    t.store_applied(scd2.apply_snapshot(t.store.read(), snap, day), day)
 
 
 def build_history(
@@ -188,27 +194,31 @@ def deliver_day(
 
     The raw day is always stored first; then the dimension catches up with the raw table."""
     land_day(t, lines, day, landing_root)
-    catch_up(t, [day], base_dimension)
+    catch_up(t, base_dimension)
     return t.store.read()
 
 
-def catch_up(t: UserTables, arrived: Sequence[str], base_dimension: DataFrame) -> None:
-    """Bring the dimension up to the landed raw days, of which ``arrived`` are new or replaced.
+def catch_up(t: UserTables, base_dimension: DataFrame) -> None:
+    """Bring the dimension up to the raw table: apply the landed drops that it lacks, and those whose
+    files changed since they were applied.
 
-    Days newer than every applied one are folded in directly, in order. Any other change
+    Drops newer than every applied one are folded in directly, in order. Any other change
     rebuilds the history from ``base_dimension`` in a folder of its own, and only the finished
-    dimension is published. If that stops midway, readers still see the last complete version,
-    and the landed day that it lacks makes the next call rebuild again."""
+    dimension is published. Nothing is remembered between calls but what is stored, so a
+    call after a stop at any point makes good what was left out."""
     stored = tables.read_table(t.spark, t.raw_root, RAW_STORED_SCHEMA)
-    landed, applied = drop_days(stored), t.applied_days()
-    pending = [d for d in landed if d not in applied]
-    if not set(arrived) & set(applied) and (not applied or not pending or pending[0] > applied[-1]):
+    landed, applied = t.landed(), t.store.applied()
+    pending = [d for d in landed if applied.get(d) != landed[d]]
+    if not pending:
+        return
+    if not applied or pending[0] > max(applied):
         for day in pending:
             apply_stored_day(t, stored.where(F.col(DAY) == F.lit(day)), day)
         return
     staged = UserTables(t.spark, f"{t.store.root}-rebuild-{uuid.uuid4().hex[:12]}")
-    staged.reject_root = t.reject_root
+    staged.raw_root, staged.reject_root = t.raw_root, t.reject_root
     seed_dimension(staged, base_dimension)
     for day in landed:
         apply_stored_day(staged, stored.where(F.col(DAY) == F.lit(day)), day)
-    t.store.write(staged.store.read(), tag=landed[-1], days=landed)
+    t.store.write(staged.store.read(), tag=max(landed), days=landed)
+    staged.store.clear()

@@ -9,7 +9,7 @@ readable and complete. Readers take the highest-numbered folder with Spark's
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tidemark import feeds
 from tidemark.functions.time import conform
 from tidemark.sources import fs
 
+_LINEAGE = "day string, state string"
 _VERSION = re.compile(r"^v(\d{6})-(.*)$")
 
 
@@ -48,34 +49,41 @@ class DimensionStore:
         """The latest complete version, or an empty dimension on the first run."""
         return read_or_empty(self.spark, self.latest_path(), self.schema)
 
+    def clear(self, keep: str | None = None) -> None:
+        """Empty all versions but that in the folder ``keep``, unfinished ones included, so that what
+        they held can't be read any more."""
+        for name in fs.list_dirs(self.spark, self.root):
+            if _VERSION.match(name) and f"{self.root}/{name}" != keep:
+                self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.root}/{name}")
+
     def latest_path(self) -> str | None:
         last = self.latest()
         return last[2] if last else None
 
-    def applied_days(self) -> list[str]:
-        """The drop days that the latest complete version holds, in order."""
+    def applied(self) -> dict[str, str]:
+        """The drop days that the latest complete version holds, in order, each with the state of
+        its data that was applied."""
         last = self.latest()
         lineage = f"{self.root}/_days/{last[2].rsplit('/', 1)[1]}" if last else ""
         if not last or not fs.exists(self.spark, lineage):
-            return []
-        return sorted(r.day for r in self.spark.read.schema("day string").parquet(lineage).collect())
+            return {}
+        return {r.day: r.state for r in self.spark.read.schema(_LINEAGE).parquet(lineage).orderBy("day").collect()}
 
-    def write(self, df: DataFrame, tag: str = "", days: Sequence[str] | None = None) -> str:
+    def write(self, df: DataFrame, tag: str = "", days: Mapping[str, str] | None = None) -> str:
         """Store ``df`` as a new version; returns its path.
 
-        ``days`` are the drop days it holds; by default those of the version before, and
-        ``tag`` if that names a day. They are stored first, so a complete version always
-        knows its days; ``base`` starts anew."""
+        ``days`` are the drop days it holds, with the state of each one's data; by default those
+        of the version before. They are stored first, so a complete version always knows its
+        days; ``base`` starts anew."""
         if days is None:
-            days = [] if tag == "base" else self.applied_days()
-            days = sorted({*days, tag} if tag[:1].isdigit() else days)
+            days = {} if tag == "base" else self.applied()
         last = self.latest()
         # also skip numbers of unfinished versions so a retry never reuses their folder
         taken = [int(m.group(1)) for m in map(_VERSION.match, fs.list_dirs(self.spark, self.root)) if m]
         number = max([last[0] if last else 0] + taken) + 1
         path = f"{self.root}/v{number:06d}-{tag or 'x'}"
         conformed = conform(df, self.schema)
-        listed = self.spark.createDataFrame([(d,) for d in days], "day string")
+        listed = self.spark.createDataFrame(sorted(days.items()), _LINEAGE)
         listed.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_days/{path.rsplit('/', 1)[1]}")
         conformed.write.mode("errorifexists").parquet(path)
         return path

@@ -3,6 +3,8 @@ cluster can reach (HDFS, object stores, local) resolve the same way."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,16 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().toString() for s in fs.listStatus(jpath) if s.isFile())
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names of all files below ``path``. Spark gives every file that it writes a
+    new name, so a table's folder that was written again has another one."""
+    fs, jpath = _fs_and_path(spark, path)
+    files, names = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        names.append(files.next().getPath().toUri().getPath())
+    return hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest()[:16]
+
+
 def rename(spark: SparkSession, path: str, to: str) -> None:
     """Give a file or folder a new path, which must not exist yet."""
     fs, source = _fs_and_path(spark, path)
@@ -40,3 +52,9 @@ def rename(spark: SparkSession, path: str, to: str) -> None:
     fs.mkdirs(target.getParent())
     if fs.exists(target) or not fs.rename(source, target):
         raise FileExistsError(f"{path} can't become {to}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that the caller wrote earlier in the same run."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)

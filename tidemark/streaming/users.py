@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidemark.plans import users
 from tidemark.sources import tables
@@ -19,13 +18,11 @@ def maintain_history(
 
     Micro-batches only store raw rows, as a drop's files may be spread over several of them.
     Once everything that has arrived is stored, the drops are applied in day order; a late or
-    repeated one rebuilds the history. Re-applying an applied drop changes nothing."""
-    arrived: set[str] = set()
+    repeated one rebuilds the history. The dimension knows which raw files it was made from, so
+    rows that an earlier run stored but never applied are applied now."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        days = users.drop_days(batch)
-        if days:
-            arrived.update(days)
+        if not batch.isEmpty():
             write_batch_days(users.raw_rows(batch, landing_root), t.raw_root, batch_id)
 
     q = (
@@ -35,4 +32,4 @@ def maintain_history(
         .start()
     )
     run_to_end(q)
-    users.catch_up(t, sorted(arrived), base_dimension)
+    users.catch_up(t, base_dimension)
