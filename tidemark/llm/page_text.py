@@ -2,18 +2,23 @@
 
 Pages are parsed into a tree of elements. What a page always holds apart from its article is
 dropped by element and by name: scripts, styles, menus, headers, footers, sidebars, notices,
-adverts and comments. Then each remaining element's subtree is hashed, and the pages of
-each host that hold it are counted in Spark; subtrees that recur across many pages of their
-host are site template and go too.
+adverts, forms and comments. Then the subtree of each remaining container is hashed, and the pages
+of each host that hold it are counted in Spark; subtrees that recur across many pages of their
+host are site template and go too. A heading, cell or list item that recurs beside a page's own
+text is part of that text.
+
+Only hashes are stored and shuffled. Each page is parsed twice instead, once to hash it and once to
+give its text.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
@@ -23,6 +28,8 @@ from tidemark.llm.words import text_slices
 
 #: A subtree on so many pages of a host, and on this share of them at least, is template.
 TEMPLATE_PAGES, TEMPLATE_SHARE = 10, 0.2
+#: Up to so many template subtrees are sent to all tasks, 8 bytes each; more are joined to the pages.
+MOST_SENT = 4 << 20
 #: Declared articles with less than this share of a page's text are teasers beside its main text.
 ARTICLE_SHARE = 1 / 3
 
@@ -30,13 +37,15 @@ RAW = frozenset("script style textarea title iframe noscript template xmp noembe
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 DROPPED = RAW | frozenset("head nav header footer aside menu button select svg math object canvas audio video dialog".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that hold a part of a text, not a part of a page.
+PARTS = frozenset("h1 h2 h3 h4 h5 h6 p li td th tr dt dd caption figcaption legend tbody thead tfoot blockquote pre address summary".split())
 #: Whole class names, ids and roles of the parts of a page other than its article.
 BESIDE = re.compile(
-    r"(?i)(?:site[-_])?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|"
+    r"(?i)(?:\w+[-_]comments?|(?:site|user|reader|page)[-_])?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|"
     r"header|masthead|footer|comments?|disqus|replies|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|pagination|pager|"
-    r"complementary|contentinfo)(?:[-_](?:area|bar|block|box|container|form|links|list|posts|section|thread|widget|wrapper))?"
+    r"complementary|contentinfo)(?:[-_](?:area|banner|bar|block|box|container|form|links|list|posts|message|notice|overlay|section|slot|thread|unit|widget|wrapper))?"
 )
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))|[^>])*+)(?:>|\Z)", re.S)
 NAMED = re.compile(r"""(?i)\b(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 SPACE = re.compile(r"\s+")
 #: Start tags that end an open element of these kinds.
@@ -66,12 +75,15 @@ class Block:
     holders: tuple[int, ...]
     article: bool
     wrapped: bool  # whether the article stands in a part that is otherwise dropped
+    form: bool  # whether a form that doesn't wrap the article holds it
+    part: bool  # whether it is a heading, cell, item or the like
 
 
 def page_blocks(page: str) -> list[Block]:
     """The page's blocks of text in page order, without those of its named side parts.
 
-    An article in such a part is kept if the page has no other: the part then wraps the page."""
+    An article in such a part is kept if the page has no other: the part then wraps the page. So
+    are forms that hold most of the page's text."""
     blocks: list[Block] = []
     stack: list[tuple[str, int, int, bool]] = []  # name, number, standing, whether in a wrapped article
     run: list[str] = []
@@ -84,7 +96,10 @@ def page_blocks(page: str) -> list[Block]:
         text = SPACE.sub(" ", html.unescape("".join(run))).strip()
         run.clear()
         if text:
-            blocks.append(Block(text, tuple(n for name, n, *_ in stack if name not in INLINE), inside_article(), bool(stack and stack[-1][3])))
+            around = [(name, n) for name, n, *_ in stack if name not in INLINE]
+            form = next((name == "form" for name, _ in reversed(around) if name in ("form", "article", "main")), False)
+            holders = tuple(n for name, n in around if name not in PARTS)
+            blocks.append(Block(text, holders, inside_article(), bool(stack and stack[-1][3]), form, bool(around) and around[-1][0] in PARTS - {"p"}))
 
     while at < len(page):
         found = TOKEN.search(page, at)
@@ -121,62 +136,92 @@ def page_blocks(page: str) -> list[Block]:
             stack.append((name, number, max(around, own), wrapped))
     end_block()
     if any(b.article and not b.wrapped for b in blocks):
-        return [b for b in blocks if not b.wrapped]
-    return blocks
+        blocks = [b for b in blocks if not b.wrapped]
+    outside = [b for b in blocks if not b.form]
+    return outside if 2 * sum(len(b.text) for b in outside) >= sum(len(b.text) for b in blocks) else blocks
 
 
-def subtree_hashes(blocks: list[Block]) -> dict[int, int]:
-    """A hash of the text below each element that holds any."""
-    digests: dict[int, xxhash.xxh3_64] = {}
+def subtree_hashes(blocks: list[Block], host: str) -> dict[int, int]:
+    """A hash of the host and the text below each container; one of a lone heading, cell or item
+    counts as such a part itself, and has none."""
+    below: dict[int, list[Block]] = {}
     for block in blocks:
         for n in block.holders:
-            digests.setdefault(n, xxhash.xxh3_64()).update(block.text.encode("utf-8", "replace") + b"\0")
-    return {n: d.intdigest() - (1 << 63) for n, d in digests.items()}
+            below.setdefault(n, []).append(block)
+    return {n: _hash([host, *(b.text for b in held)]) for n, held in below.items() if len(held) > 1 or not held[0].part}
+
+
+def _hash(texts: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\0".join(texts).encode("utf-8", "replace")) - (1 << 63)
 
 
-def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's blocks with the hashes of the subtrees around them, and a hash of its text."""
-    kind = pa.list_(pa.struct([("text", pa.string()), ("article", pa.bool_()), ("subtrees", pa.list_(pa.int64()))]))
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's container hashes, and a hash of its text."""
     for batch in batches:
         for part in text_slices(batch, "html"):
-            rows, looks = [], []
-            for page in part["html"].to_pylist():
+            found, looks = [], []
+            for page, host in zip(part["html"].to_pylist(), part["host"].to_pylist()):
                 blocks = page_blocks(page or "")
-                hashes = subtree_hashes(blocks)
-                rows.append([{"text": b.text, "article": b.article, "subtrees": [hashes[n] for n in b.holders]} for b in blocks])
-                looks.append(xxhash.xxh3_64_intdigest("\0".join(b.text for b in blocks).encode("utf-8", "replace")) - (1 << 63))
-            yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], pa.array(rows, kind), pa.array(looks, pa.int64())], ["page_id", "url", "blocks", "look"])
+                found.append(sorted(set(subtree_hashes(blocks, host).values())))
+                looks.append(_hash([b.text for b in blocks]))
+            columns = [part["host"], part["copy"], pa.array(looks, pa.int64()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "copy", "look", "subtrees"])
+
+
+def main_text(page: str, host: str, is_template: Callable[[list[int]], Iterable[bool]]) -> str:
+    """The page's blocks outside template subtrees; of these, those of a declared article, unless it
+    is but a small part."""
+    blocks = page_blocks(page)
+    hashes = subtree_hashes(blocks, host)
+    gone = {n for n, template in zip(hashes, is_template(list(hashes.values()))) if template}
+    left = [b for b in blocks if gone.isdisjoint(b.holders)]
+    every, article = " ".join(b.text for b in left), " ".join(b.text for b in left if b.article)
+    return article if len(article) >= ARTICLE_SHARE * len(every) else every
 
 
-def extract_text(pages: DataFrame, scratch: Scratch) -> DataFrame:
+def extract_text(pages: DataFrame, scratch: Scratch, most_sent: int = MOST_SENT) -> DataFrame:
     """Per row: ``page_id``, ``url`` and ``text``, the main text; empty if there is none.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``. Character references are decoded, white
     space within a block becomes one space, and blocks are joined in page order by one space.
-    Subtrees that recur on the host's pages are removed. Of what is left, a declared article
+    Containers that recur on the host's pages are removed. Of what is left, a declared article
     (``article`` or ``main``) is the text, unless it is but a small part. Pages that read alike count as one, so
     copies of an article aren't taken for a template. A null page is empty, pages without a
     valid ``url`` form one host, and repeated rows are each returned.
     """
-    kinds = {c: pages.schema[c].dataType.simpleString() for c in ("page_id", "url")}
-    parsed = pages.select("page_id", "url", "html").mapInArrow(
-        _parsed,
-        f"page_id {kinds['page_id']}, url {kinds['url']}, blocks array<struct<text string, article boolean, subtrees array<bigint>>>, look bigint",
-    )
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    parsed = scratch.keep(parsed.withColumns({"host": host, "row": F.monotonically_increasing_id()}), "parsed")
+    pages = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("url", "html").alias("copy"))
+    hashed = pages.select("html", "host", "copy").mapInArrow(_hashed, "host string, copy bigint, look bigint, subtrees array<bigint>")
+    hashed = scratch.keep(hashed, "hashes")
 
-    parsed = parsed.withColumn("seen", F.array_distinct(F.flatten("blocks.subtrees")))
-    looks = parsed.groupBy("host", "look").agg(F.first("seen").alias("seen"))
-    counts = looks.select("host", F.explode("seen").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("pages"))
+    looks = hashed.groupBy("host", "look").agg(F.first("subtrees").alias("subtrees"))
+    counts = looks.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").agg(F.count("*").alias("pages"))
     sizes = looks.groupBy("host").agg(F.count("*").alias("all_pages"))
     template = counts.where(F.col("pages") >= TEMPLATE_PAGES).join(sizes, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
-    template = scratch.keep(template.select("host", "subtree"), "template")
-
-    held = parsed.select("row", "host", F.explode("seen").alias("subtree")).join(template, ["host", "subtree"])
-    gone = held.groupBy("row").agg(F.collect_set("subtree").alias("gone"))
-    left = F.expr("filter(blocks, b -> gone is null or not arrays_overlap(b.subtrees, gone))")
-    texts = parsed.join(gone, "row", "left").select("page_id", "url", left.alias("left"))
-    every = F.array_join("left.text", " ")
-    article = F.array_join(F.filter("left", lambda b: b["article"])["text"], " ")
-    return texts.select("page_id", "url", F.when(F.length(article) >= ARTICLE_SHARE * F.length(every), article).otherwise(every).alias("text"))
+    template = scratch.keep(template.select("subtree"), "template")
+
+    kinds = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("page_id", "url"))
+    sent = None
+    if template.count() <= most_sent:
+        known = np.sort(np.array([r.subtree for r in template.collect()], dtype=np.int64))
+        sent = scratch.spark.sparkContext.broadcast(known)
+    else:
+        held = hashed.select("copy", F.explode("subtrees").alias("subtree")).join(template, "subtree")
+        pages = pages.join(held.groupBy("copy").agg(F.collect_set("subtree").alias("gone")), "copy", "left")
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "html"):
+                gone = part["gone"].to_pylist() if sent is None else [None] * part.num_rows
+                is_template = lambda here: (lambda found: np.isin(found, here or [])) if sent is None else (lambda found: _among(sent.value, found))
+                out = [main_text(p or "", h, is_template(g)) for p, h, g in zip(part["html"].to_pylist(), part["host"].to_pylist(), gone)]
+                yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], pa.array(out, pa.string())], ["page_id", "url", "text"])
+
+    return pages.mapInArrow(texts, f"{kinds}, text string")
+
+
+def _among(known: np.ndarray, found: list[int]) -> np.ndarray:
+    """Which of ``found`` are in ``known``, which is sorted."""
+    found = np.array(found, dtype=np.int64)
+    at = np.searchsorted(known, found)
+    return np.append(known, 0)[at] == found if len(known) else np.zeros(len(found), dtype=bool)
