@@ -25,6 +25,8 @@ CHUNK = 1 << 15
 CELLS = 1 << 12
 GOLDEN = 0.6180339887498949
 _MAX_REPEATS = 3
+#: Partitions that the text of the mix is put together in at most.
+_MOST_STRETCHES = 20_000
 
 
 def word_count(text: Column) -> Column:
@@ -114,11 +116,14 @@ def mix_sources(docs: DataFrame, scratch: Scratch, weights: Sequence[float] = (5
 
 
 def mixed_text(docs: DataFrame, scratch: Scratch, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
-    """The mix itself, in order: a row per ``slot`` with its ``text`` and the ``pieces`` it is made of
-    (``place`` in the slot, ``doc_id``, ``first_word`` in the document, ``words``).
+    """The mix itself: a row per ``slot`` with its ``text`` and the ``pieces`` it is made of (``place``
+    in the slot, ``doc_id``, ``first_word`` in the document, ``words``). Rows are in order of slot,
+    within and across the partitions, so files written from them are too.
 
     White space between a piece's words is kept; pieces of a slot are joined by a line's end."""
-    _, pieces = mix_sources(docs, scratch, weights)
+    laid, pieces = mix_sources(docs, scratch, weights)
+    slots = -(-(laid.agg(F.sum("size")).first()[0] or 0) // BLOCK_WORDS)
+    stretch = max(CHUNK, -(-slots // _MOST_STRETCHES))
     key = [F.coalesce("doc_id", F.lit(0)).alias("id"), "text_hash"]
     lists = pieces.groupBy(*key).agg(F.collect_list(F.struct("slot", "place", "doc_id", "first_word", "words")).alias("pieces"))
     texts = docs.withColumn("text_hash", F.xxhash64("text")).select(*key, "text").join(lists, ["id", "text_hash"])
@@ -127,10 +132,11 @@ def mixed_text(docs: DataFrame, scratch: Scratch, weights: Sequence[float] = (5,
     cut = lambda split: F.transform("pieces", lambda p: p.withField("text", F.rtrim(F.array_join(F.slice(split, (p["first_word"] + 1).cast("int"), p["words"].cast("int")), ""))))
     # rows that are alike share their pieces, which are then cut from each of them
     found = texts.select(F.explode(F.flatten(F.transform(F.array(words), cut))).alias("p")).select("p.*")
+    # texts move once to where their slots are put together, each partition a stretch of the mix
+    found = found.withColumn("stretch", F.floor(F.col("slot") / stretch).cast("int")).repartitionById(slots // stretch + 1, "stretch")
     piece = F.struct("place", "doc_id", "first_word", "words", "text")
-    slots = found.groupBy("slot").agg(F.array_sort(F.collect_set(piece)).alias("pieces"))
-    slots = slots.select("slot", F.array_join("pieces.text", "\n").alias("text"), F.transform("pieces", lambda p: p.dropFields("text")).alias("pieces"))
-    return scratch.keep(slots, "slots").orderBy("slot")
+    whole = found.groupBy("stretch", "slot").agg(F.array_sort(F.collect_set(piece)).alias("pieces")).sortWithinPartitions("slot")
+    return whole.select("slot", F.array_join("pieces.text", "\n").alias("text"), F.transform("pieces", lambda p: p.dropFields("text")).alias("pieces"))
 
 
 def words_taken(docs: DataFrame, scratch: Scratch, weights: Sequence[float] = (5, 2, 1)) -> DataFrame:
