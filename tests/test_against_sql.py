@@ -44,6 +44,7 @@ CASES = [
     ("hot_key_report", reports.hot_key_report, reports.HOT_KEYS_SQL),
     ("play_id_conflicts", reports.play_id_conflicts, reports.PLAY_ID_CONFLICTS_SQL),
     ("rejects_with_reasons", reports.rejects_with_reasons, reports.REJECT_REASONS_SQL),
+    ("plays_rejects_by_reason_trend", reports.plays_rejects_by_reason_trend, reports.REJECTS_TREND_SQL),
     ("user_play_totals", analytics.user_play_totals, analytics.USER_PLAY_TOTALS_SQL),
     ("top_content_per_day", analytics.top_content_per_day, analytics.TOP_TEN_CONTENT_SQL),
     ("event_day_restatement", analytics.event_day_restatement, analytics.RESTATEMENTS_SQL),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from tidemark.jobs import listeners
+from tidemark.jobs.users import group_sizes_by_day
 from tidemark.operators import scd2
 from tidemark.operators.sessions import with_session_start
 
@@ -111,3 +112,29 @@ def test_recommendations_reach_the_listeners_later_tracks(spark, medium):
     recommended = listeners.track_recommendations(spark, medium)
     assert recommended.groupBy("user_id").count().where("count <> 10").count() == 0
     assert recommended.agg(F.count_distinct("content_id")).first()[0] > 10
+
+
+def test_group_sizes_equal_counting_every_day(spark):
+    rng, rows = random.Random(6), []
+    for user in range(30):
+        at = dt.datetime(2026, 1, rng.randint(1, 9), rng.choice([0, 7]))
+        for _ in range(rng.randint(1, 6)):
+            end = None if rng.random() < 0.2 else at + dt.timedelta(hours=rng.choice([0, 1, 17, 24, 60, 200]))
+            rows.append((f"u{user}", rng.choice(["free", "family", None]), at, end))
+            if end is None:
+                break
+            at = end
+    days, expected = [dt.date(2026, 1, 1) + dt.timedelta(d) for d in range(25)], set()
+    inside = {d: defaultdict(set) for d in [days[0] - dt.timedelta(1), *days]}
+    for day in days:
+        midnight = dt.datetime.combine(day + dt.timedelta(1), dt.time())
+        for user, tier, start, end in rows:
+            if start < midnight and (end is None or end >= midnight):
+                inside[day][tier].add(user)
+        yesterday = inside[day - dt.timedelta(1)]
+        for tier in ("free", "family", None):
+            now, then = inside[day][tier], yesterday[tier]
+            if now or then:
+                expected.add((day, tier, len(now), len(now - then), len(then - now)))
+    dim = spark.createDataFrame(rows, "user_id string, plan_tier string, valid_from timestamp, valid_to timestamp")
+    assert {tuple(r) for r in group_sizes_by_day(dim, ["plan_tier"], "2026-01-25").collect()} == expected

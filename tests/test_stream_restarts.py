@@ -65,6 +65,15 @@ def test_raw_ingest_loads_each_file_once(spark, tmp_path, drops):
     assert _rows(play_streams.read_ingested(spark, f"{tmp_path}/raw")) == _rows(plays.raw_rows(drops.all_lines(), "in").drop("_corrupted"))
 
 
+def test_users_ingest_loads_each_file_once(spark, tmp_path):
+    drops, t = Drops(spark, tmp_path / "in", USERS), users.UserTables(spark, f"{tmp_path}/t")
+    for n in (1, 2):
+        drops.arrive(n)
+        for _ in range(2):
+            play_streams.ingest_raw(drops.stream(), "in", t.raw_root, f"{tmp_path}/saved", users.raw_rows)
+    assert _rows(t.read_raw()) == _rows(users.raw_rows(drops.all_lines(), "in").drop("_corrupted")) and t.read_raw().count() == 5
+
+
 def test_clean_plays_and_counts_follow_every_file(spark, tmp_path, drops):
     t = play_streams.CleanStreamTables(f"{tmp_path}/t")
     for n in (1, 2, 1):

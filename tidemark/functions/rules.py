@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Fields a users row must carry after typing.
 USERS_REQUIRED = ("user_id", "email", "country", "plan_tier", "created_at")
 
+# Names of the ways a play can fail.
+REJECT_REASONS = ("corrupt_line", "user_id_null", "ms_played_null", "ms_played_negative")
+
 
 def event_rule() -> Column:
     """A play is valid when it names a user and has a known, non-negative duration.

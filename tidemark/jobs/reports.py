@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark import feeds, workspace
 from tidemark.functions.casting import parse_integer_text, parse_timestamp_text
-from tidemark.functions.rules import dimension_rule, event_failures, event_rule
+from tidemark.functions.rules import REJECT_REASONS, dimension_rule, event_failures, event_rule
 from tidemark.jobs import landing_sql, play_lines, user_lines
 from tidemark.operators.split import is_true
 from tidemark.plans import plays, users
@@ -200,6 +200,19 @@ def rejects_with_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rejects_with_reasons(play_lines(spark, tables_dir), position=False)
 
 
+def plays_rejects_by_reason_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drop and rule: plays rejected by it, and the change against the previous drop. Rules that
+    no row failed show 0."""
+    lines = play_lines(spark, tables_dir)
+    failed = _rejects_with_reasons(lines, position=False).select(DAY, F.explode("reasons").alias("reason"))
+    counts = failed.groupBy(DAY, "reason").agg(F.count(F.lit(1)).alias("n"))
+    every = lines.select(DAY).distinct().withColumn("reason", F.explode(F.array(*map(F.lit, REJECT_REASONS))))
+    rows = every.join(counts, [DAY, "reason"], "left").withColumn("rejected_rows", F.coalesce("n", F.lit(0)))
+    before = F.lag("rejected_rows").over(Window.partitionBy("reason").orderBy(DAY))
+    rows = rows.select(DAY, "reason", "rejected_rows", before.alias("previous_rows"))
+    return rows.withColumn("change", F.col("rejected_rows") - F.col("previous_rows"))
+
+
 def _rejects_with_reasons(lines: DataFrame, position: bool) -> DataFrame:
     parsed = plays.parse_plays(lines, position=position).withColumn("ms_played_text", F.col("ms_played"))
     keep = (DAY, "_corrupted", "ms_played_text") + (("file_name", "line_no", "element") if position else ())
@@ -402,6 +415,22 @@ SELECT play_id, count(*) AS rows,
 FROM typed_plays_checked WHERE valid AND play_id IS NOT NULL
 GROUP BY play_id HAVING count(*) > 1"""
 
+REJECTS_TREND_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES},
+reasons AS (SELECT unnest(['corrupt_line', 'user_id_null', 'ms_played_null', 'ms_played_negative']) AS reason),
+counts AS (
+  SELECT d.snapshot_date, reason,
+         count(*) FILTER (WHERE NOT valid AND CASE reason
+           WHEN 'corrupt_line' THEN _corrupted IS NOT NULL
+           WHEN 'user_id_null' THEN _corrupted IS NULL AND user_id IS NULL
+           WHEN 'ms_played_null' THEN _corrupted IS NULL AND ms_played IS NULL
+           ELSE _corrupted IS NULL AND ms_played < 0 END) AS rejected_rows
+  FROM (SELECT DISTINCT snapshot_date FROM play_lines) d CROSS JOIN reasons
+  LEFT JOIN typed_plays_checked t ON t.snapshot_date = d.snapshot_date
+  GROUP BY d.snapshot_date, reason
+)
+SELECT *, lag(rejected_rows) OVER w AS previous_rows, rejected_rows - lag(rejected_rows) OVER w AS change
+FROM counts WINDOW w AS (PARTITION BY reason ORDER BY snapshot_date)"""
+
 REJECT_REASONS_SQL = f"""WITH {landing_sql.CLEAN_PLAYS_CTES}
 SELECT snapshot_date, play_id, user_id, ms_played, ms_played_text, _corrupted,
        CASE WHEN _corrupted IS NOT NULL THEN ['corrupt_line']

@@ -28,6 +28,14 @@ def plays_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return splays.read_ingested(spark, f"{run}/raw_plays")
 
 
+def users_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream users extracts into the raw users table with provenance; returns the table."""
+    t = users.UserTables(spark, workspace.run_folder(spark, "users_stream_ingest"))
+    lines = splays.read_lines_stream(spark, _source(tables_dir, "user_lines"), files_per_batch=1)
+    splays.ingest_raw(lines, LANDING_ROOT, t.raw_root, f"{t.raw_root}_checkpoint", users.raw_rows)
+    return t.read_raw()
+
+
 def _clean_stream(spark: SparkSession, tables_dir: str, name: str) -> splays.CleanStreamTables:
     run = workspace.run_folder(spark, name)
     t = splays.CleanStreamTables(run)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import feeds, workspace
@@ -230,6 +230,40 @@ def plan_tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("transitions"))
 
 
+def user_base_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users of each plan tier and country on every day up to the last extract, with those who
+    joined and left the group."""
+    last = user_lines(spark, tables_dir).agg(F.max(DAY)).first()[0]
+    return group_sizes_by_day(history(spark, tables_dir, "user_base_by_day"), ["plan_tier", "country"], last)
+
+
+def group_sizes_by_day(dim: DataFrame, group: list[str], last_day: str) -> DataFrame:
+    """Per day and ``group``: ``users`` whose version at the day's end has these values, and how many
+    of them ``users_joined`` since the day before or ``users_left``.
+
+    Each version is turned into the first day it counts and the day after its last. Only these
+    changes are added up, and each sum then holds until the group's next change."""
+    end = F.to_date(F.lit(last_day))
+    first, after = utc_date(F.col("valid_from")), F.coalesce(utc_date(F.col("valid_to")), F.date_add(end, 1))
+    spans = dim.select("user_id", *group, first.alias("first"), F.least(after, F.date_add(end, 1)).alias("after")).where("first < after")
+    w = Window.partitionBy("user_id", *group).orderBy("first")
+    # a user whose next version has the same values neither leaves nor joins
+    joins = (~F.lag("after").over(w).eqNullSafe(F.col("first"))).cast("int")
+    leaves = (~F.lead("first").over(w).eqNullSafe(F.col("after"))).cast("int")
+    spans = spans.withColumns({"joins": joins, "leaves": leaves})
+    change = lambda day, joined, left: F.struct(F.col(day).alias("day"), joined.alias("joined"), left.alias("left"))
+    changes = spans.select(*group, F.inline(F.array(change("first", F.col("joins"), F.lit(0)), change("after", F.lit(0), F.col("leaves")))))
+    sums = changes.groupBy("day", *group).agg(F.sum("joined").alias("joined"), F.sum("left").alias("left"))
+    along = Window.partitionBy(*group).orderBy("day")
+    users_then = F.sum(F.col("joined") - F.col("left")).over(along.rowsBetween(Window.unboundedPreceding, 0))
+    until = F.coalesce(F.date_sub(F.lead("day").over(along), 1), end)
+    held = sums.withColumns({"users": users_then, "until": until}).where(F.col("day") <= end)
+    days = held.select("*", F.explode(F.sequence("day", "until")).alias("on"))
+    only_then = lambda c: F.when(F.col("on") == F.col("day"), F.col(c)).otherwise(F.lit(0)).cast("long")
+    out = days.select(F.col("on"), *group, "users", only_then("joined").alias("users_joined"), only_then("left").alias("users_left"))
+    return out.withColumnRenamed("on", "day").where("users > 0 or users_joined > 0 or users_left > 0")
+
+
 # DuckDB statements of what the jobs above return, over the same tables.
 _U = "user_id, email, country, plan_tier, created_at, updated_at"
 _DIM = _U + ", valid_from, valid_to, is_current"

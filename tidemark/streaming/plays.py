@@ -38,11 +38,11 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def ingest_raw(lines: DataFrame, landing_root: str, raw_root: str, checkpoint: str) -> None:
+def ingest_raw(lines: DataFrame, landing_root: str, raw_root: str, checkpoint: str, raw_rows=plays.raw_rows) -> None:
     """Append each batch's parsed rows with provenance to the raw table, partitioned by
-    day. The file sink commits through its own log, so every file is loaded exactly
+    day; ``raw_rows`` is the feed's parser. The file sink commits through its own log, so every file is loaded exactly
     once even across restarts."""
-    rows = plays.raw_rows(lines, landing_root)
+    rows = raw_rows(lines, landing_root)
     q = (
         rows.writeStream.format("parquet")
         .partitionBy(DAY)
