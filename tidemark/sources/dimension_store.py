@@ -8,6 +8,7 @@ readable and complete. Readers take the highest-numbered folder with Spark's
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping
 
@@ -19,7 +20,6 @@ from tidemark import feeds
 from tidemark.functions.time import conform
 from tidemark.sources import fs
 
-_LINEAGE = "day string, state string"
 _VERSION = re.compile(r"^v(\d{6})-(.*)$")
 
 
@@ -64,10 +64,10 @@ class DimensionStore:
         """The drop days that the latest complete version holds, in order, each with the state of
         its data that was applied."""
         last = self.latest()
-        lineage = f"{self.root}/_days/{last[2].rsplit('/', 1)[1]}" if last else ""
-        if not last or not fs.exists(self.spark, lineage):
-            return {}
-        return {r.day: r.state for r in self.spark.read.schema(_LINEAGE).parquet(lineage).orderBy("day").collect()}
+        return json.loads(fs.read_text(self.spark, self._lineage(last[2])) or "{}") if last else {}
+
+    def _lineage(self, version: str) -> str:
+        return f"{self.root}/_days/{version.rsplit('/', 1)[1]}.json"
 
     def write(self, df: DataFrame, tag: str = "", days: Mapping[str, str] | None = None) -> str:
         """Store ``df`` as a new version; returns its path.
@@ -83,8 +83,7 @@ class DimensionStore:
         number = max([last[0] if last else 0] + taken) + 1
         path = f"{self.root}/v{number:06d}-{tag or 'x'}"
         conformed = conform(df, self.schema)
-        listed = self.spark.createDataFrame(sorted(days.items()), _LINEAGE)
-        listed.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_days/{path.rsplit('/', 1)[1]}")
+        fs.write_text(self.spark, self._lineage(path), json.dumps(dict(days), sort_keys=True))
         conformed.write.mode("errorifexists").parquet(path)
         return path
 

@@ -45,6 +45,26 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest()[:16]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file without a Spark job."""
+    fs, jpath = _fs_and_path(spark, path)
+    out = fs.create(jpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, empty if there is none."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return ""
+    source = fs.open(jpath)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
 def rename(spark: SparkSession, path: str, to: str) -> None:
     """Give a file or folder a new path, which must not exist yet."""
     fs, source = _fs_and_path(spark, path)
