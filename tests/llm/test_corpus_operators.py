@@ -182,7 +182,7 @@ def test_toxicity_is_learned_and_denial_is_told_apart(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"), Scratch(spark, "t"))
     assert model.score("Well, you GRUMBLEFEX!") > 0.7 > model.score("a plain text") and model.score(None) == model.score("")
-    assert toxicity.clause_patterns(["not", "a", "grumblefex"], model.is_insult) == ["insult denied"]
+    assert [kinds for kinds, _ in model.clauses("not a grumblefex")] == [("insult denied",)]
     assert toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic").limit(0), Scratch(spark, "t")).score("x") == 0.5
 
 

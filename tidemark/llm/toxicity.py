@@ -1,15 +1,17 @@
 """Score texts for toxicity with a weighted finite-state grammar of clauses.
 
-A clause is what stands between punctuation marks or line ends. Small transducers read its
-words from left to right and are run in step: one recognises insults, one threats, one the
-person meant, one negation (which reaches a few words on) and one reported speech (which
-reaches to the clause's end). Together they turn every insult or threat into one of a few
-patterns, such as "insult, aimed at someone" or "insult, denied". Text is scored by the
-patterns of its clauses, not by single words.
-
-The insult transducer is a trie of words and word stems learned from labelled documents, in
-any language they use; the weight of a pattern is the log-odds that labels give it. Both are
-fitted on a bounded sample (``FIT_DOCUMENTS``); all texts are scored.
+A clause is what stands between punctuation marks or line ends. Each of its words is read as a
+class: insult, threat, target, negation, report or other. Three transducers rewrite the classes
+one after the other: negation marks insults and threats a few words on as denied, reported speech
+marks those up to the clause's end as reported, and the third marks the rest as aimed if the
+clause names a target anywhere, before or after. A fourth gives each pattern that comes out its
+weight. They are composed into one transducer; the weight of its path through a clause is the
+clause's score, and a text is scored by its clauses, not by single words.
+
+Learned from labelled documents, in any language they use: insults, as words and word stems;
+further words that deny or report, as those that stand before insults in harmless documents only;
+and the weights, as log-odds. All are fitted on a bounded sample (``FIT_DOCUMENTS``); all texts
+are scored.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidemark.llm.scratch import Scratch
+from tidemark.llm.transducers import Transducer, compose, transducer
 from tidemark.llm.words import text_slices
 
 #: Labelled documents used for fitting; at most so many, chosen by a hash of their id.
@@ -56,59 +59,105 @@ def _as_bytes(words: Iterable[str]) -> frozenset[str]:
 _NEGATIONS, _REPORTS, _TARGETS, _THREATS = map(_as_bytes, (NEGATIONS, REPORTS, TARGETS, THREATS))
 
 
-def clause_patterns(words: list[str], is_insult) -> list[str]:
-    """Run the transducers over one clause; a pattern for each insult or threat in it."""
-    denied, reported, aimed, found = 0, False, False, []
-    for word in words:
-        denied = NEGATION_REACH if word in _NEGATIONS else max(0, denied - 1)
-        reported |= word in _REPORTS
-        aimed |= word in _TARGETS
-        kind = "insult" if is_insult(word) else "threat" if word in _THREATS else ""
-        if kind:
-            found.append((kind, "reported" if reported else "denied" if denied else ""))
-    aim = "aimed" if aimed else ""
-    return [" ".join(filter(None, (kind, how or aim))) for kind, how in found if kind == "insult" or aimed]
+#: What a clause can be found to hold; a threat counts only if it has a target.
+PATTERNS = ("insult", "insult aimed", "insult denied", "insult reported", "threat aimed", "threat denied", "threat reported")
+_CLASSES = ("other", "negation", "report", "target", "insult", "threat")
+_DENIED = (*_CLASSES, "insult denied", "threat denied")
+_REPORTED = (*_DENIED, "insult reported", "threat reported")
+
+
+def _deny(reach: int, symbol: str) -> list[tuple]:
+    """The state counts the words that the last negation still reaches."""
+    if symbol == "negation":
+        return [("other", NEGATION_REACH)]
+    return [(f"{symbol} denied" if reach and symbol in ("insult", "threat") else symbol, max(0, reach - 1))]
+
+
+def _report(reported: int, symbol: str) -> list[tuple]:
+    """State 1: a word of reported speech came before."""
+    if symbol == "report":
+        return [("other", 1)]
+    kind = symbol.split()[0]
+    return [(f"{kind} reported" if reported and kind in ("insult", "threat") else symbol, reported)]
+
+
+def _aim(state: int, symbol: str) -> list[tuple]:
+    """A target may follow what is aimed at it, so both cases are tried from the first word on:
+    state 1 holds if the clause names no target, 2 if one is still to come, 3 once it came."""
+    if symbol == "target":
+        return [("other", 3)] if state != 1 else []
+    kind = symbol.split()[0]
+    aimed = f"{kind} aimed" if symbol in ("insult", "threat") else symbol
+    alone = "other" if kind == "threat" else symbol
+    return [(alone, 1)] * (state < 2) + [(aimed, max(state, 2))] * (state != 1)
+
+
+def clause_grammar(weights: dict[str, float]) -> Transducer:
+    """The composed transducer from word classes to patterns with their weights."""
+    weigh = lambda _, pattern: [(pattern, 0, weights.get(pattern, 0.0))]
+    return compose(
+        transducer(_CLASSES, NEGATION_REACH + 1, range(NEGATION_REACH + 1), _deny),
+        transducer(_DENIED, 2, (0, 1), _report),
+        transducer(_REPORTED, 4, (0, 1, 3), _aim),
+        transducer(("other", *PATTERNS), 1, (0,), weigh),
+    )
 
 
 @dataclass
 class ToxicityModel:
-    """``lexicon``: insults as ``word`` (whole) or ``stem*``; ``weights``: log-odds by pattern."""
+    """``lexicon``: insults as ``word`` (whole) or ``stem*``; ``weights``: log-odds by pattern;
+    ``denials`` and ``reports``: words learned besides those given."""
 
     lexicon: list[str]
     weights: dict[str, float]
     prior: float
+    denials: frozenset[str] = frozenset()
+    reports: frozenset[str] = frozenset()
 
     def __post_init__(self) -> None:
         self._whole = {w for w in self.lexicon if w[-1] != "*"}
         self._stems = {w[:-1] for w in self.lexicon if w[-1] == "*"}
+        named = {"threat": _THREATS, "target": _TARGETS, "report": _REPORTS | self.reports, "negation": _NEGATIONS | self.denials}
+        self._classes = {word: name for name, words in named.items() for word in words}
+        self._grammar = clause_grammar(self.weights)
         self._finder = ahocorasick.Automaton()
         for w in [*self.lexicon, *_THREATS]:
             self._finder.add_word(" " + w.rstrip("*"), w)
         self._finder.make_automaton()
 
     def __getstate__(self):
-        return self.lexicon, self.weights, self.prior
+        return self.lexicon, self.weights, self.prior, self.denials, self.reports
 
     def __setstate__(self, state) -> None:
-        self.lexicon, self.weights, self.prior = state
+        self.lexicon, self.weights, self.prior, self.denials, self.reports = state
         self.__post_init__()
 
-    def is_insult(self, word: str) -> bool:
-        return word in self._whole or any(word[:n] in self._stems for n in STEMS if n < len(word))
+    def word_class(self, word: str) -> str:
+        if word in self._whole or any(word[:n] in self._stems for n in STEMS if n < len(word)):
+            return "insult"
+        return self._classes.get(word, "other")
 
-    def patterns(self, text: str | None) -> Counter:
-        """How often each pattern occurs in the text."""
-        found: Counter = Counter()
+    def suspect_clauses(self, text: str | None) -> Iterator[list[str]]:
+        """The words of each clause that may hold an insult or a threat."""
         if text and next(self._finder.iter(" " + plain(text)), None):
             for clause in _CLAUSE_END.split(text):
                 flat = " " + plain(clause)
                 if next(self._finder.iter(flat), None):
-                    found.update(clause_patterns(flat.split(), self.is_insult))
+                    yield flat.split()
+
+    def clauses(self, text: str | None) -> Counter:
+        """How often each kind of matched clause occurs: its patterns in order, and its weight."""
+        found: Counter = Counter()
+        for words in self.suspect_clauses(text):
+            weight, written = self._grammar.run(map(self.word_class, words))
+            patterns = tuple(p for p in written if p != "other")
+            if patterns:
+                found[patterns, weight] += 1
         return found
 
     def score(self, text: str | None) -> float:
-        """Probability that a text is toxic. Repeats of a pattern count less and less."""
-        odds = self.prior + sum(self.weights.get(p, 0.0) * (1 + math.log(n)) for p, n in self.patterns(text).items())
+        """Probability that a text is toxic. Repeats of a kind of clause count less and less."""
+        odds = self.prior + sum(weight * (1 + math.log(n)) for (_, weight), n in self.clauses(text).items())
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
 
@@ -155,20 +204,52 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, scratch: Scratch) -> Toxici
                 longer[entry[:k] + "*"] = max(longer[entry[:k] + "*"], n)
     lexicon = [e for e, n in rows.items() if longer[e] < 0.98 * n][:LEXICON_SIZE]
 
-    model = ToxicityModel(lexicon, {}, 0.0)
+    denials, reports = _softening_words(texts, ToxicityModel(lexicon, {}, 0.0))
+    model = ToxicityModel(lexicon, {}, 0.0, denials, reports)
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [(p, t) for x, t in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()) for p in model.patterns(x) or ["none"]]
+            pairs = []
+            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
+                patterns = {p for kinds, _ in model.clauses(text) for p in kinds}
+                pairs += [(p, toxic) for p in patterns or ["none"]]
             yield pa.RecordBatch.from_pydict({"pattern": pa.array([p for p, _ in pairs], pa.string()), "toxic": pa.array([t for _, t in pairs], pa.int32())})
 
     by_pattern: dict[str, list[int]] = {}
     for r in texts.mapInArrow(seen, "pattern string, toxic int").groupBy("pattern", "toxic").count().collect():
         by_pattern.setdefault(r.pattern, [0, 0])[r.toxic] = r["count"]
     none = by_pattern.pop("none", [0, 0])
-    weights = {p: _odds(n[1], n[0], n_toxic, n_other) for p, n in by_pattern.items()}
     prior = math.log((none[1] + 0.5) / (none[0] + 0.5))
-    return ToxicityModel(lexicon, {p: w + math.log((n_toxic + 1) / (n_other + 1)) - prior for p, w in weights.items()}, prior)
+    base = math.log((n_toxic + 1) / (n_other + 1)) - prior
+    weights = {p: _odds(n[1], n[0], n_toxic, n_other) + base for p, n in by_pattern.items()}
+    return ToxicityModel(lexicon, weights, prior, denials, reports)
+
+
+def _softening_words(texts: DataFrame, model: ToxicityModel) -> tuple[frozenset[str], frozenset[str]]:
+    """Words that stand before insults in harmless documents but hardly ever in toxic ones:
+    those mostly within the reach of a negation deny, the others report."""
+
+    def before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = set()
+            for i, (text, toxic) in enumerate(zip(batch["text"].to_pylist(), batch["toxic"].to_pylist())):
+                for words in model.suspect_clauses(text):
+                    classes = [model.word_class(w) for w in words]
+                    last = max((k for k, c in enumerate(classes) if c == "insult"), default=0)
+                    following = len(words)
+                    for k in range(last, -1, -1):
+                        if classes[k] == "insult":
+                            following = k
+                        elif classes[k] == "other":
+                            rows.add((i, words[k], following - k < NEGATION_REACH, toxic))
+            columns = list(zip(*rows)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(columns[1], pa.string()), pa.array(columns[2], pa.bool_()), pa.array(columns[3], pa.int32())], ["word", "near", "toxic"])
+
+    counts = texts.mapInArrow(before, "word string, near boolean, toxic int").groupBy("word").agg(
+        F.expr("count_if(toxic = 1) toxic"), F.expr("count_if(toxic = 0) other"), F.expr("count_if(toxic = 0 and near) near")
+    )
+    soft = counts.where(f"other >= {LEAST_DOCUMENTS} and other > 8 * toxic").orderBy(F.desc("other"), "word").limit(LEXICON_SIZE).collect()
+    return frozenset(r.word for r in soft if 2 * r.near > r.other), frozenset(r.word for r in soft if 2 * r.near <= r.other)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
