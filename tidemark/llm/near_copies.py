@@ -13,7 +13,7 @@ two sets agree in a register about as often as they share elements.
    other. The likelihood of the registers under both known set sizes drops pairs that
    can't reach the threshold; the rest is confirmed on the full sets.
 4. Where these links leave the members paired with one centre in several components, the
-   members are compared with each other in blocks, on their full sets, so that no chain of
+   members are compared across components in blocks, on their full sets, so that no chain of
    links is lost where the centre misses a member.
 5. Components of the confirmed links give each document the smallest id it reaches.
 """
@@ -149,16 +149,48 @@ def _crossing(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> It
             yield pa.RecordBatch.from_arrays([ids[0].take(pa.array(pairs[:, 0])), ids[1].take(pa.array(pairs[:, 1]))], ["a", "b"])
 
 
-def _links_between_parts(crowd: DataFrame, kind: str, width: int, percent: int) -> DataFrame:
-    """Compare the members of each crowd across components, in blocks of about
-    ``BLOCK_BYTES`` of text, so that neither pairs nor a whole crowd meet in one row."""
-    sizes = crowd.groupBy("centre").agg(F.ceil(F.sum(F.length("text")) / BLOCK_BYTES).alias("blocks"))
-    dealt = crowd.join(sizes, "centre").withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
-    blocks = dealt.groupBy("centre", "block").agg(F.collect_list(F.struct("doc_id", "part", "text")).alias("members"))
-    left, right = blocks.toDF("centre", "i", "left"), blocks.toDF("centre", "j", "right")
-    return left.join(right, "centre").where("i <= j").select("left", "right").mapInArrow(
-        lambda x: _crossing(x, width, percent), f"a {kind}, b {kind}"
-    )
+def _blocks(crowd: DataFrame, scratch: Scratch) -> DataFrame:
+    """Deal the members of each crowd to blocks of about ``BLOCK_BYTES`` of text: ``centre``,
+    ``own``, ``block``, ``bytes`` and ``members``. A component larger than a block has blocks of
+    its own and is named in ``own``; smaller ones share blocks, where ``own`` is null."""
+    length = F.coalesce(F.length("text"), F.lit(0)) + 1
+    parts = crowd.groupBy("centre", "part").agg(F.sum(length).alias("size"))
+    parts = parts.withColumn("own", F.when(F.col("size") > BLOCK_BYTES, F.col("part")))
+    sizes = parts.groupBy("centre", F.col("own").alias("of")).agg(F.ceil(F.sum("size") / BLOCK_BYTES).alias("blocks"))
+    parts = parts.join(sizes.withColumnRenamed("centre", "by"), F.expr("centre = by and own <=> of")).select("centre", "part", "own", "blocks")
+    dealt = crowd.join(parts, ["centre", "part"]).withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
+    members = F.collect_list(F.struct("doc_id", "part", "text")).alias("members")
+    return scratch.keep(dealt.groupBy("centre", "own", "block").agg(F.sum(length).alias("bytes"), members), "blocks")
+
+
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """Which blocks of a crowd to compare, as ``small`` and ``large`` by their bytes: all pairs
+    but those within one large component."""
+    number = F.struct("bytes", "own", "block")
+    groups = blocks.select("centre", "own").distinct()
+    pairs = groups.withColumnRenamed("own", "own_a").join(groups.withColumnRenamed("own", "own_b"), "centre")
+    pairs = pairs.where("own_a is null or own_a < own_b")
+    for side in "ab":
+        numbers = blocks.select(F.col("centre").alias("by"), F.col("own").alias("of"), number.alias(side))
+        pairs = pairs.join(numbers, F.expr(f"centre = by and own_{side} <=> of")).drop("by", "of")
+    return pairs.where("own_b is not null or a.block <= b.block").selectExpr("centre", "least(a, b) small", "greatest(a, b) large")
+
+
+def _links_between_parts(crowd: DataFrame, kind: str, width: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Compare the members of each crowd across components, block by block, so that neither
+    pairs nor a whole crowd meet in one row.
+
+    Blocks of one large component are never compared with each other: where a few strangers
+    stand in a crowd, only they are compared with the rest, and the work grows with the
+    crowd. Which blocks meet is worked out from their numbers; the texts follow, the smaller
+    block's first, as it may meet very many."""
+    blocks = _blocks(crowd, scratch)
+    meetings = _meetings(blocks)
+    for side, name in (("small", "left"), ("large", "right")):
+        texts = blocks.select("centre", F.struct("own", "block").alias("of"), F.col("members").alias(name)).withColumnRenamed("centre", "by")
+        same = F.expr(f"centre = by and {side}.own <=> of.own and {side}.block = of.block")
+        meetings = meetings.join(texts, same).drop("by", "of")
+    return meetings.select("left", "right").mapInArrow(lambda x: _crossing(x, width, percent), f"a {kind}, b {kind}")
 
 
 def near_copy_groups(docs: DataFrame, scratch: Scratch, width: int = 5, percent: int = 80) -> DataFrame:
@@ -211,7 +243,7 @@ def near_copy_groups(docs: DataFrame, scratch: Scratch, width: int = 5, percent:
     )
     mixed = crowd.groupBy("centre").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
     open_rows = scratch.keep(crowd.join(mixed.select("centre"), "centre", "left_semi").join(texts, "doc_id"), "open")
-    more = scratch.keep(_links_between_parts(open_rows, kind, width, percent), "rest")
+    more = scratch.keep(_links_between_parts(open_rows, kind, width, percent, scratch), "rest")
 
     parts = components(links.union(more), scratch)
     classes = sets.select("n", "set_a", "set_b", F.col("doc_id").alias("least")).join(
