@@ -20,6 +20,7 @@ CASES = [
     (listeners.listening_sessions, listeners.LISTENING_SESSIONS_SQL),
     (listeners.rolling_active_listeners, listeners.ROLLING_LISTENERS_SQL),
     (listeners.weekly_retention, listeners.WEEKLY_RETENTION_SQL),
+    (listeners.simultaneous_devices, listeners.SIMULTANEOUS_DEVICES_SQL),
 ]
 
 
@@ -138,3 +139,30 @@ def test_group_sizes_equal_counting_every_day(spark):
                 expected.add((day, tier, len(now), len(now - then), len(then - now)))
     dim = spark.createDataFrame(rows, "user_id string, plan_tier string, valid_from timestamp, valid_to timestamp")
     assert {tuple(r) for r in group_sizes_by_day(dim, ["plan_tier"], "2026-01-25").collect()} == expected
+
+
+def test_devices_in_use_end_when_their_plays_do(spark):
+    at = lambda seconds: dt.datetime(2026, 3, 1, 23, 59, 0) + dt.timedelta(seconds=seconds)
+    rows = [
+        ("a", "x", at(0), 10_000), ("a", "y", at(10), 5_000),  # one ends as the other begins
+        ("b", "x", at(0), 7_300_500), ("b", "x", at(5), 1_000), ("b", "y", at(7200), 900_000), ("b", "z", at(7250), 1),
+        ("c", "x", at(0), 1 << 62), ("c", "y", at(60), 2_000), ("c", "y", at(60), 2_000),
+    ]
+    heard = spark.createDataFrame(rows, "user_id string, device_id string, played_at timestamp, ms_played long")
+    got = {tuple(r) for r in listeners.devices_at_once(heard).collect()}
+    assert got == {("b", 3, at(7250), 100.5), ("c", 2, at(60), 2.0)}
+    assert listeners.devices_at_once(heard.limit(0)).count() == 0
+
+
+def test_payouts_divide_one_unit_per_listener_and_month(spark, medium):
+    march, april = dt.date(2026, 3, 31), dt.date(2026, 4, 1)
+    rows = [
+        ("a", "t1", march, 3000, "premium"), ("a", "t1", march, 3000, "Premium"), ("a", "t2", march, 2000, "family"),
+        ("a", "t2", april, 1, "premium"), ("a", "t3", march, 9000, " FREE\t"), ("b", "t2", march, 5, "student"), ("c", "t1", march, 5, None),
+    ]
+    heard = spark.createDataFrame(rows, "user_id string, content_id string, event_date date, ms_played long, plan_tier string")
+    got = {tuple(r) for r in listeners.payouts(heard).collect()}
+    assert got == {("2026-03", "t1", 2, 1, 0.75), ("2026-03", "t2", 2, 2, 1.25), ("2026-04", "t2", 1, 1, 1.0)}
+
+    paid = listeners.listening_payouts(spark, medium).groupBy("month").agg(F.sum("payout").alias("paid"), F.sum("plays").alias("plays")).collect()
+    assert paid and all(r.paid == pytest.approx(round(r.paid), abs=1e-6) and r.plays >= r.paid for r in paid)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import feeds, workspace
 from tidemark.jobs import landing_sql, play_lines
-from tidemark.jobs.analytics import plays_latest_across_days
+from tidemark.jobs.analytics import LATEST_PLAYS_SQL, plays_latest_across_days
+from tidemark.jobs.users import history
 from tidemark.operators import scd2
+from tidemark.operators.asof import point_in_time_join
 from tidemark.operators.dedup import dedup_latest
+from tidemark.operators.running import with_running_total
 from tidemark.operators.sessions import with_session_start
 from tidemark.plans import plays
 
@@ -76,6 +79,61 @@ def device_owner_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scd2.history_of_snapshots(last, "device_id", ["user_id"], "created_at")
 
 
+def simultaneous_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that played on several devices at the same moment, a sign of shared logins."""
+    heard = plays_latest_across_days(spark, tables_dir)
+    return devices_at_once(heard.where("played_at is not null and device_id is not null and ms_played > 0"))
+
+
+def devices_at_once(heard: DataFrame) -> DataFrame:
+    """Users with two or more devices in use at some instant: the most at once, when that was first
+    so, and the seconds with two or more.
+
+    A play runs from ``played_at`` for ``ms_played`` milliseconds; plays that overlap on one
+    device count once. Starts and ends are summed up over time, first for each device, then,
+    where a device comes into use or falls silent, for each user."""
+    start, longest = F.unix_micros("played_at"), (1 << 63) - 1
+    end = F.coalesce(F.try_add(start, F.try_multiply(F.col("ms_played"), F.lit(1000))), F.lit(longest))
+    edges = F.explode(F.array(F.struct(start.alias("at"), F.lit(1).alias("change")), F.struct(end.alias("at"), F.lit(-1).alias("change"))))
+    plays_on = heard.select("user_id", "device_id", edges.alias("edge")).select("user_id", "device_id", "edge.*")
+    plays_on = plays_on.groupBy("user_id", "device_id", "at").agg(F.sum("change").alias("change"))
+    plays_on = with_running_total(plays_on, ["user_id", "device_id"], "at", "change")
+
+    def crossing(least: int) -> Column:
+        """1 where the total reaches ``least``, -1 where it falls below."""
+        return (F.col("total") >= least).cast("int") - (F.col("total") - F.col("change") >= least).cast("int")
+
+    devices_on = plays_on.withColumn("change", crossing(1)).where("change <> 0").groupBy("user_id", "at").agg(F.sum("change").alias("change"))
+    devices_on = with_running_total(devices_on, ["user_id"], "at", "change")
+    shared = F.sum(-crossing(2) * F.col("at").cast("decimal(20,0)"))
+    users = devices_on.groupBy("user_id").agg(F.max(F.struct("total", (-F.col("at")).alias("sooner"))).alias("peak"), shared.alias("shared"))
+    return users.where("peak.total >= 2").select(
+        "user_id",
+        F.col("peak.total").alias("peak_devices"),
+        F.timestamp_micros(-F.col("peak.sooner")).alias("peak_at"),
+        (F.col("shared").cast("double") / 1e6).alias("shared_seconds"),
+    )
+
+
+def listening_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each paying listener's monthly fee, shared among the tracks they played."""
+    heard = plays_latest_across_days(spark, tables_dir).where("event_date is not null and content_id is not null and ms_played > 0")
+    heard = heard.select("user_id", "content_id", "played_at", "event_date", "ms_played")
+    return payouts(point_in_time_join(heard, history(spark, tables_dir, "listening_payouts"), "user_id", "played_at", ["plan_tier"]))
+
+
+def payouts(heard: DataFrame) -> DataFrame:
+    """One unit for each user and month with plays on a paid tier, divided among the user's tracks by
+    listening time. Plays without a tier, or on the free one, don't count."""
+    paid = heard.where(F.lower(F.btrim("plan_tier", F.lit(" \t\n\r\f\v"))) != "free")
+    month = F.date_format("event_date", "yyyy-MM").alias("month")
+    tracks = paid.groupBy(month, "user_id", "content_id").agg(F.count(F.lit(1)).alias("plays"), F.sum(F.col("ms_played").cast("decimal(20,0)")).cast("double").alias("heard"))
+    part = F.col("heard") / F.sum("heard").over(Window.partitionBy("month", "user_id"))
+    return tracks.withColumn("part", part).groupBy("month", "content_id").agg(
+        F.sum("plays").alias("plays"), F.count(F.lit(1)).alias("listeners"), F.sum("part").alias("payout")
+    )
+
+
 def track_recommendations(spark: SparkSession, tables_dir: str, until: str = "2026-03-22", most: int = 10) -> DataFrame:
     """Ten tracks for every listener that they have not played yet, from all drops before ``until``."""
     history = _clean(spark, tables_dir).where((F.col(DAY) < until) & F.col("content_id").isNotNull())
@@ -155,3 +213,17 @@ sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY coh
 SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later, any_value(cohort_users) AS cohort_users,
        count(*) AS active_users, count(*) / any_value(cohort_users) AS retention
 FROM weeks JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY cohort_week, week"""
+
+SIMULTANEOUS_DEVICES_SQL = f"""WITH heard AS (
+  SELECT user_id, device_id, epoch_us(played_at) AS starts, epoch_us(played_at) + ms_played * 1000 AS ends
+  FROM ({LATEST_PLAYS_SQL}) WHERE played_at IS NOT NULL AND device_id IS NOT NULL AND ms_played > 0
+),
+edges AS (SELECT user_id, starts AS moment FROM heard UNION SELECT user_id, ends FROM heard),
+spans AS (SELECT user_id, moment, lead(moment) OVER (PARTITION BY user_id ORDER BY moment) AS next_moment FROM edges),
+in_use AS (
+  SELECT s.user_id, s.moment, s.next_moment - s.moment AS lasts, count(DISTINCT h.device_id) AS devices
+  FROM spans s JOIN heard h ON h.user_id = s.user_id AND h.starts <= s.moment AND h.ends > s.moment GROUP BY ALL
+)
+SELECT user_id, max(devices) AS peak_devices, make_timestamp(CAST(arg_min(moment, (-devices, moment)) AS BIGINT)) AS peak_at,
+       CAST(sum(lasts) FILTER (WHERE devices >= 2) AS DOUBLE) / 1e6 AS shared_seconds
+FROM in_use GROUP BY user_id HAVING max(devices) >= 2"""
