@@ -57,6 +57,8 @@ CASES = [
     ("declared_table_load", storage.declared_table_load, storage.STORED_RAW_PLAYS_SQL),
     ("clean_partition_overwrite", storage.clean_partition_overwrite, storage.REPLACED_CLEAN_DAYS_SQL),
     ("clean_plays_upsert", analytics.clean_plays_upsert, analytics.CUMULATIVE_PLAYS_SQL),
+    ("track_totals_refresh", storage.track_totals_refresh, storage.TRACK_TOTALS_SQL),
+    ("scaled_seed_drops", storage.scaled_seed_drops, storage.TENFOLD_DROPS_SQL),
 ]
 
 

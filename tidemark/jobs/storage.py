@@ -5,17 +5,19 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import feeds, workspace
-from tidemark.jobs import LANDING_ROOT, landing_sql, play_bronze, play_lines
+from tidemark.jobs import LANDING_ROOT, landing_sql, play_bronze, play_lines, user_lines
 from tidemark.operators import merge
-from tidemark.plans import plays
+from tidemark.plans import plays, users
+from tidemark.plans.track_totals import TrackTotals
 from tidemark.sources import declared, fs, tables
 from tidemark.functions.time import conform
-from tidemark.sources.lines import landing_path
+from tidemark.sources.lines import landing_path, read_landing
 
 DAY = "snapshot_date"
 REDROP_DAYS = ("2026-03-01", "2026-03-02", "2026-03-03", "2026-03-04", "2026-03-05")
@@ -104,12 +106,17 @@ def export_days(rows: DataFrame, root: str, table: str) -> None:
 
     One job writes all days, NULLs explicitly; then each day's folder gets its plain name.
     Days exported there before are an error."""
-    body = [F.col(c).cast("string") for c in rows.columns if c != DAY]
-    staged = f"{root}/_{table}-{uuid.uuid4().hex[:12]}"
-    by_day = rows.select(DAY, *body).hint("rebalance", DAY)
-    by_day.write.option("ignoreNullFields", "false").partitionBy(DAY).json(staged)
-    for folder in fs.list_dirs(rows.sparkSession, staged):
-        fs.rename(rows.sparkSession, f"{staged}/{folder}", f"{root}/{table}/{folder.removeprefix(DAY + '=')}")
+    body = [F.col(c).cast("string").alias(c) for c in rows.columns if c != DAY]
+    objects = F.to_json(F.struct(*body), {"ignoreNullFields": "false"})
+    write_drops(rows.select(DAY, objects.alias("line")), root, table)
+
+
+def write_drops(lines: DataFrame, root: str, feed: str) -> None:
+    """Write the column ``line`` as text files, those of each day in ``<root>/<feed>/<day>/``."""
+    spark, staged = lines.sparkSession, f"{root}/_{feed}-{uuid.uuid4().hex[:12]}"
+    lines.select(DAY, "line").hint("rebalance", DAY).write.partitionBy(DAY).text(staged)
+    for folder in fs.list_dirs(spark, staged):
+        fs.rename(spark, f"{staged}/{folder}", f"{root}/{feed}/{folder.removeprefix(DAY + '=')}")
 
 
 def read_export(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
@@ -128,6 +135,44 @@ def landing_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_export(spark, root, "plays", feeds.PLAYS_RAW_SCHEMA)
 
 
+def multiplied_lines(rows: DataFrame, copies: int, heavy: Sequence[str]) -> DataFrame:
+    """Parsed rows of a feed as JSON lines, each ``copies`` times.
+
+    All copies but the first get ``-1``, ``-2`` and so on after their play and user ids, so they are
+    plays of users of their own; ``heavy`` users keep their id, and with it their share of
+    the rows. Broken lines are repeated as they are."""
+    fields = [c for c in rows.columns if c not in (DAY, "file_name", "_corrupted")]
+    many = rows.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    renamed = lambda c: F.when(F.col("__copy") == 0, F.col(c)).otherwise(F.concat(c, F.lit("-"), "__copy"))
+    ids = {c: renamed(c) for c in ("play_id", "user_id") if c in fields}
+    ids["user_id"] = F.when(F.col("user_id").isin(*heavy), F.col("user_id")).otherwise(ids["user_id"])
+    line = F.to_json(F.struct(*[ids.get(c, F.col(c)).alias(c) for c in fields]), {"ignoreNullFields": "false"})
+    return many.select(DAY, F.coalesce("_corrupted", line).alias("line"))
+
+
+def scaled_seed_drops(spark: SparkSession, tables_dir: str, copies: int = 10, heavy: Sequence[str] = ("9999999",)) -> DataFrame:
+    """Write landing drops of ``copies`` times the size for load tests, with the dirt, late plays and
+    skew of the given ones; returns what each drop holds when it is read back."""
+    root, held = workspace.run_folder(spark, "scaled_seed_drops"), []
+    for feed, lines, parse in (("plays", play_lines, plays.parse_plays), ("users", user_lines, users.parse_users)):
+        write_drops(multiplied_lines(parse(lines(spark, tables_dir)), copies, heavy), root, feed)
+        held.append(parse(read_landing(spark, root, feed)).groupBy(F.lit(feed).alias("feed"), DAY).agg(
+            F.count(F.lit(1)).alias("rows"), F.count("_corrupted").alias("broken_rows"), F.count_distinct("user_id").alias("distinct_users"),
+        ))
+    return held[0].unionByName(held[1])
+
+
+def track_totals_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per track and day of the stored first deliveries, brought up to date after each landing
+    drop in day order."""
+    totals = TrackTotals(spark, workspace.run_folder(spark, "track_totals_refresh"))
+    totals.start(plays.clean_from_typed(plays.type_plays(_bronze_as_raw(spark, tables_dir))))
+    lines = play_lines(spark, tables_dir)
+    for day in plays.landing_days(lines):
+        totals.deliver(lines, day)
+    return totals.read()
+
+
 def _bronze_as_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = play_bronze(spark, tables_dir)
     return b.select(
@@ -212,3 +257,30 @@ both_parsed AS (
     + f"""
 SELECT {_F}, event_date, snapshot_date FROM clean_both"""
 )
+
+_COPIES = """SELECT '{feed}' AS feed, snapshot_date, count(*) AS rows, count(_corrupted) AS broken_rows,
+       count(DISTINCT CASE WHEN copy = 0 OR user_id = '9999999' THEN user_id ELSE user_id || '-' || copy END) AS distinct_users
+FROM parsed_{feed}, range(10) AS copies(copy) GROUP BY snapshot_date"""
+
+TENFOLD_DROPS_SQL = f"""WITH {landing_sql.PARSED_PLAYS_CTE},
+{landing_sql.PARSED_USERS_CTE}
+{_COPIES.format(feed='plays')}
+UNION ALL
+{_COPIES.format(feed='users')}"""
+
+TRACK_TOTALS_SQL = (
+    f"""WITH {landing_sql.PARSED_PLAYS_CTE},
+latest AS (
+  SELECT strftime(snapshot_date, '%Y-%m-%d') AS snapshot_date, {_F}, _corrupted
+  FROM play_bronze WHERE strftime(snapshot_date, '%Y-%m-%d') NOT IN (SELECT snapshot_date FROM play_lines)
+  UNION ALL
+  SELECT snapshot_date, {_F}, _corrupted FROM parsed_plays
+),
+"""
+    + landing_sql.typed_plays_cte("latest", "typed_latest")
+    + ",\n"
+    + landing_sql.clean_plays_cte("typed_latest_checked", "clean_latest")
+    + """
+SELECT event_date, content_id, count(*) AS plays, count(DISTINCT user_id) AS listeners, CAST(sum(ms_played) AS BIGINT) AS ms_played_total
+FROM clean_latest WHERE event_date IS NOT NULL AND content_id IS NOT NULL GROUP BY event_date, content_id"""
+)

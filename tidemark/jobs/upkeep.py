@@ -1,14 +1,19 @@
-"""Jobs that change stored tables afterwards: repairs of quarantined plays and erasure of users."""
+"""Jobs that work on stored tables afterwards: repairs of quarantined plays, erasure of users and
+copies that name nobody."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import workspace
 from tidemark.jobs import LANDING_ROOT, play_lines, user_dimension, user_lines
+from tidemark.jobs.users import history as user_history
 from tidemark.plans import plays, users
 from tidemark.plans.erasure import erase_users
 from tidemark.plans.landing import LandingTables
+from tidemark.plans.pseudonyms import copy_pseudonymised
 from tidemark.plans.repair import replay_quarantine
 
 
@@ -28,3 +33,13 @@ def user_erasure(spark: SparkSession, tables_dir: str, country: str = "DE") -> D
     history = users.build_history(t.users, user_lines(spark, tables_dir), LANDING_ROOT)
     asked = workspace.stored(history.where(f"is_current and country = '{country}'").select("user_id"), "erasure_request")
     return erase_users(spark, t, asked)
+
+
+def pseudonymised_copy(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Copy clean plays and user history with keys instead of ids; returns the copied plays.
+
+    Copies made with the same ``secret`` join with each other. Without one, a random secret is
+    used once and forgotten, so that nobody can compute the keys again."""
+    clean, history = plays.clean_plays(play_lines(spark, tables_dir)), user_history(spark, tables_dir, "pseudonymised_copy_source")
+    copied, _ = copy_pseudonymised(clean, history, workspace.run_folder(spark, "pseudonymised_copy"), secret or secrets.token_hex(32))
+    return copied

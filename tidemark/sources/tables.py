@@ -39,14 +39,15 @@ def read_day(spark: SparkSession, root: str, schema: StructType, day: str) -> Da
     return read_table(spark, root, schema).where(F.col(DAY) == F.lit(day))
 
 
-def _clear_day(spark: SparkSession, df_schema: StructType, root: str, day: str) -> None:
-    empty = spark.createDataFrame([], StructType([f for f in df_schema.fields if f.name != DAY]))
-    empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{DAY}={day}")
+def _clear_day(spark: SparkSession, df_schema: StructType, root: str, day: str, by: str) -> None:
+    empty = spark.createDataFrame([], StructType([f for f in df_schema.fields if f.name != by]))
+    empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{by}={day}")
 
 
-def replace_days(df: DataFrame, root: str, days: Iterable[str] | None = None) -> list[str]:
+def replace_days(df: DataFrame, root: str, days: Iterable[str] | None = None, by: str = DAY) -> list[str]:
     """Write ``df`` partitioned by day, replacing exactly the days it holds plus the
     named ``days``: a named day without rows ends empty, not with its old rows.
+    ``by`` is the column that holds the day.
 
     One write job handles every day (dynamic partition overwrite). The days that
     received rows are observed during that same job, so finding the named days that
@@ -55,16 +56,16 @@ def replace_days(df: DataFrame, root: str, days: Iterable[str] | None = None) ->
     spark = df.sparkSession
     seen = Observation("days_written")
     # each day's rows meet in a few tasks, whatever the number of tasks that made them
-    observed = df.hint("rebalance", DAY).observe(seen, F.collect_set(F.col(DAY)).alias("days"))
+    observed = df.hint("rebalance", by).observe(seen, F.collect_set(F.col(by).cast("string")).alias("days"))
     (
         observed.write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
-        .partitionBy(DAY)
+        .partitionBy(by)
         .parquet(root)
     )
     written = set(seen.get.get("days") or [])
     for day in sorted(set(days or ()) - written):
-        _clear_day(spark, df.schema, root, day)
+        _clear_day(spark, df.schema, root, day, by)
     return sorted(written | set(days or ()))
 
 
