@@ -109,6 +109,12 @@ def test_recommendations_are_new_tracks_and_follow_taste(spark):
     assert listeners.recommend(spark.createDataFrame([], "user_id string, content_id string, plays long")).count() == 0
 
 
+def test_recommendations_send_no_plays_through_the_driver(spark):
+    played = [(f"u{u}", f"t{(u + t) % 40}", 1) for u in range(30) for t in range(5)]
+    best = listeners.recommend(spark.createDataFrame(played, "user_id string, content_id string, plays long"), tastes=2)
+    assert "Broadcast" not in best._jdf.queryExecution().executedPlan().toString()
+
+
 def test_recommendations_reach_the_listeners_later_tracks(spark, medium):
     recommended = listeners.track_recommendations(spark, medium)
     assert recommended.groupBy("user_id").count().where("count <> 10").count() == 0

@@ -149,7 +149,10 @@ def recommend(counts: DataFrame, most: int = 10, tastes: int = 12, prior: float
     its share of that group's plays, drawn towards its share of all plays as if ``prior`` more plays
     had followed the latter; so small groups follow the general taste. A user who has played n
     tracks finds ten new ones among the first n + 10 of the group's list, so only these are looked
-    up: the work grows with the plays, not with users times tracks."""
+    up: the work grows with the plays, not with users times tracks.
+
+    The joins are told how to run: Spark judges exploded rows by the little that they are made
+    from, and would send all of them through the driver."""
     sets = counts.groupBy("user_id").agg(F.collect_set("content_id").alias("tracks"))
     hashed = Normalizer(inputCol="raw", outputCol="features").transform(HashingTF(numFeatures=buckets, binary=True, inputCol="tracks", outputCol="raw").transform(sets))
     if sets.isEmpty():
@@ -160,17 +163,18 @@ def recommend(counts: DataFrame, most: int = 10, tastes: int = 12, prior: float
 
     overall = counts.groupBy("content_id").agg(F.sum("plays").alias("plays"))
     total = overall.agg(F.sum("plays")).first()[0]
-    groups = counts.join(users, "user_id").groupBy("taste", "content_id").agg(F.sum("plays").alias("own"))
+    groups = counts.join(users.hint("merge"), "user_id").groupBy("taste", "content_id").agg(F.sum("plays").alias("own"))
     sizes = groups.groupBy("taste").agg(F.sum("own").alias("size"))
     # each track once for each of the few tastes
-    every = overall.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(tastes - 1)))).join(sizes, "taste")
+    every = overall.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(tastes - 1)))).join(F.broadcast(sizes), "taste")
     score = (F.coalesce("own", F.lit(0)) + prior * F.col("plays") / total) / (F.col("size") + prior)
     best = Window.partitionBy("taste").orderBy(F.desc("score"), "content_id")
     lists = every.join(groups, ["taste", "content_id"], "left").withColumn("score", score)
     lists = workspace.stored(lists.select("taste", "content_id", "score", F.row_number().over(best).alias("place")), "taste_lists")
 
     looked_up = users.select("user_id", "taste", F.explode(F.sequence(F.lit(1), F.col("n") + most)).alias("place"))
-    fresh = looked_up.join(lists, ["taste", "place"]).join(counts.select("user_id", "content_id"), ["user_id", "content_id"], "left_anti")
+    played = counts.select("user_id", "content_id").hint("merge")
+    fresh = looked_up.hint("merge").join(lists, ["taste", "place"]).join(played, ["user_id", "content_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
     return fresh.withColumn("rank", rank).where(F.col("rank") <= most).select("user_id", "rank", "content_id", "score")
 
