@@ -4,9 +4,13 @@ be spread over two, and the stream is stopped between them. All rows are made up
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidemark import workspace
+from tidemark.jobs import streams
 from tidemark.jobs.storage import landing_batch
 from tidemark.plans import plays, users
 from tidemark.sources import declared
@@ -65,6 +69,24 @@ def test_raw_ingest_loads_each_file_once(spark, tmp_path, drops):
     assert _rows(play_streams.read_ingested(spark, f"{tmp_path}/raw")) == _rows(plays.raw_rows(drops.all_lines(), "in").drop("_corrupted"))
 
 
+@pytest.mark.parametrize("job", ["plays_stream_daily_counts"])
+def test_files_that_wait_are_one_batch(spark, tmp_path, monkeypatch, job):
+    drops = Drops(spark, tmp_path / "play_lines.parquet", PLAYS)
+    drops.arrive(4)
+    declared_rows = landing_batch(drops.all_lines())
+    declared_rows.limit(0).write.parquet(f"{tmp_path}/play_bronze.parquet")
+    run = f"{tmp_path}/{job}-{abs(hash(str(tmp_path)))}"
+    monkeypatch.setattr(workspace, "run_folder", lambda *_: run)
+    expected = {
+        "plays_stream_ingest": lambda: plays.raw_rows(drops.all_lines(), "/landing/raw").drop("_corrupted"),
+        "plays_stream_clean": lambda: plays.clean_plays(drops.all_lines()),
+        "plays_stream_daily_counts": lambda: plays.clean_plays(drops.all_lines()).groupBy("event_date").agg(F.count("*").alias("plays"), F.sum("ms_played").alias("ms_played_total")),
+        "bronze_stream_merge": lambda: declared_rows,
+    }
+    assert _rows(getattr(streams, job)(spark, str(tmp_path))) == _rows(expected[job]())
+    assert [f.name for f in Path(run, "_checkpoint", "commits").iterdir() if f.name.isdigit()] == ["0"]
+
+
 def test_users_ingest_loads_each_file_once(spark, tmp_path):
     drops, t = Drops(spark, tmp_path / "in", USERS), users.UserTables(spark, f"{tmp_path}/t")
     for n in (1, 2):

@@ -1,5 +1,9 @@
 """Streaming jobs: the landing lines table is read as a file stream (each new Parquet
-file of lines is new input) and processed to the end of the available input."""
+file of lines is new input) and processed to the end of the available input.
+
+All files that have arrived since the last run are one batch. A day's rows may be spread over many
+files; so each day is brought up to date once a run, and the work grows with the rows, not with
+rows times files."""
 
 from __future__ import annotations
 
@@ -39,7 +43,7 @@ def users_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _clean_stream(spark: SparkSession, tables_dir: str, name: str) -> splays.CleanStreamTables:
     run = workspace.run_folder(spark, name)
     t = splays.CleanStreamTables(run)
-    lines = splays.read_lines_stream(spark, _source(tables_dir, "play_lines"), files_per_batch=1)
+    lines = splays.read_lines_stream(spark, _source(tables_dir, "play_lines"))
     splays.maintain_clean(lines, LANDING_ROOT, t, f"{run}/_checkpoint")
     return t
 
