@@ -105,3 +105,16 @@ def test_export_writes_a_folder_per_day_and_keeps_what_is_there(spark, tmp_path)
     assert text == {DAY: '{"name":"a","n":"1"}\n', "2026-03-02": '{"name":null,"n":"2"}\n'}
     with pytest.raises(FileExistsError):
         storage.export_days(rows, str(tmp_path), "t")
+
+
+def test_multiplied_drops_move_given_rows_only_and_are_compressed(spark, tmp_path):
+    # rows made up for the test, one of them broken
+    rows = spark.createDataFrame([(DAY, "p", "u", None), (DAY, None, "all", None), ("2026-03-02", None, None, "{bad")], "snapshot_date string, play_id string, user_id string, _corrupted string")
+    many = storage.multiplied_lines(rows, 3, ["all"])
+    assert many.count() == 3
+    storage.write_drops(many, str(tmp_path), "plays")
+    assert all(f.name.endswith(".gz") for f in (tmp_path / "plays").glob("*/[!._]*"))
+    got = sorted((r.snapshot_date, r.line) for r in read_landing(spark, str(tmp_path), "plays").collect())
+    line = '{{"play_id":{},"user_id":"{}"}}'.format
+    plays_of = [line(f'"p{n}"', f"u{n}") for n in ("", "-1", "-2")] + [line("null", "all")] * 3
+    assert got == sorted([(DAY, text) for text in plays_of] + [("2026-03-02", "{bad")] * 3)

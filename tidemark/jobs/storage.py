@@ -7,7 +7,7 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import feeds, workspace
@@ -22,6 +22,7 @@ from tidemark.sources.lines import landing_path, read_landing
 DAY = "snapshot_date"
 REDROP_DAYS = ("2026-03-01", "2026-03-02", "2026-03-03", "2026-03-04", "2026-03-05")
 KEY = list(feeds.PLAYS_DECLARED_KEY)
+ROWS_PER_FILE = 50_000
 DECLARED_COLUMNS = [f.name for f in feeds.PLAYS_DECLARED_SCHEMA.fields]
 
 
@@ -107,16 +108,26 @@ def export_days(rows: DataFrame, root: str, table: str) -> None:
     One job writes all days, NULLs explicitly; then each day's folder gets its plain name.
     Days exported there before are an error."""
     body = [F.col(c).cast("string").alias(c) for c in rows.columns if c != DAY]
-    objects = F.to_json(F.struct(*body), {"ignoreNullFields": "false"})
-    write_drops(rows.select(DAY, objects.alias("line")), root, table)
+    staged = f"{root}/_{table}-{uuid.uuid4().hex[:12]}"
+    rows.select(DAY, *body).hint("rebalance", DAY).write.partitionBy(DAY).json(staged, ignoreNullFields=False)
+    name_days(rows.sparkSession, staged, f"{root}/{table}")
 
 
 def write_drops(lines: DataFrame, root: str, feed: str) -> None:
-    """Write the column ``line`` as text files, those of each day in ``<root>/<feed>/<day>/``."""
-    spark, staged = lines.sparkSession, f"{root}/_{feed}-{uuid.uuid4().hex[:12]}"
-    lines.select(DAY, "line").hint("rebalance", DAY).write.partitionBy(DAY).text(staged)
-    for folder in fs.list_dirs(spark, staged):
-        fs.rename(spark, f"{staged}/{folder}", f"{root}/{feed}/{folder.removeprefix(DAY + '=')}")
+    """Write the column ``line`` as compressed text files, those of each day in ``<root>/<feed>/<day>/``.
+
+    A compressed file is read by one task, so none gets more than ``ROWS_PER_FILE`` rows. Rows that
+    come sorted by day are written as they come."""
+    staged = f"{root}/_{feed}-{uuid.uuid4().hex[:12]}"
+    writer = lines.select(DAY, "line").write.partitionBy(DAY).option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.text(staged, compression="gzip")
+    name_days(lines.sparkSession, staged, f"{root}/{feed}")
+
+
+def name_days(spark: SparkSession, staged: str, folder: str) -> None:
+    """Move the day folders of a partitioned write into ``folder``, under their plain names."""
+    for day in fs.list_dirs(spark, staged):
+        fs.rename(spark, f"{staged}/{day}", f"{folder}/{day.removeprefix(DAY + '=')}")
 
 
 def read_export(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
@@ -136,18 +147,25 @@ def landing_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def multiplied_lines(rows: DataFrame, copies: int, heavy: Sequence[str]) -> DataFrame:
-    """Parsed rows of a feed as JSON lines, each ``copies`` times.
+    """Parsed rows of a feed as JSON lines, each ``copies`` times; the copies of a row are one text of
+    as many lines.
 
     All copies but the first get ``-1``, ``-2`` and so on after their play and user ids, so they are
     plays of users of their own; ``heavy`` users keep their id, and with it their share of
-    the rows. Broken lines are repeated as they are."""
+    the rows. Broken lines are repeated as they are.
+
+    Rows are brought together by day before they are multiplied, so only the given ones are moved."""
     fields = [c for c in rows.columns if c not in (DAY, "file_name", "_corrupted")]
-    many = rows.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    renamed = lambda c: F.when(F.col("__copy") == 0, F.col(c)).otherwise(F.concat(c, F.lit("-"), "__copy"))
-    ids = {c: renamed(c) for c in ("play_id", "user_id") if c in fields}
-    ids["user_id"] = F.when(F.col("user_id").isin(*heavy), F.col("user_id")).otherwise(ids["user_id"])
-    line = F.to_json(F.struct(*[ids.get(c, F.col(c)).alias(c) for c in fields]), {"ignoreNullFields": "false"})
-    return many.select(DAY, F.coalesce("_corrupted", line).alias("line"))
+
+    def copy(n: Column) -> Column:
+        renamed = lambda c: F.when(n == 0, F.col(c)).otherwise(F.concat(c, F.lit("-"), n))
+        ids = {c: renamed(c) for c in ("play_id", "user_id") if c in fields}
+        ids["user_id"] = F.when(F.col("user_id").isin(*heavy), F.col("user_id")).otherwise(ids["user_id"])
+        line = F.to_json(F.struct(*[ids.get(c, F.col(c)).alias(c) for c in fields]), {"ignoreNullFields": "false"})
+        return F.coalesce("_corrupted", line)
+
+    by_day = rows.hint("rebalance", DAY).sortWithinPartitions(DAY)
+    return by_day.select(DAY, F.array_join(F.transform(F.sequence(F.lit(0), F.lit(copies - 1)), copy), "\n").alias("line"))
 
 
 def scaled_seed_drops(spark: SparkSession, tables_dir: str, copies: int = 10, heavy: Sequence[str] = ("9999999",)) -> DataFrame:
