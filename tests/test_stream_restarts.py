@@ -69,7 +69,7 @@ def test_raw_ingest_loads_each_file_once(spark, tmp_path, drops):
     assert _rows(play_streams.read_ingested(spark, f"{tmp_path}/raw")) == _rows(plays.raw_rows(drops.all_lines(), "in").drop("_corrupted"))
 
 
-@pytest.mark.parametrize("job", ["plays_stream_clean", "plays_stream_daily_counts", "bronze_stream_merge"])
+@pytest.mark.parametrize("job", ["plays_stream_ingest", "plays_stream_clean", "plays_stream_daily_counts", "bronze_stream_merge"])
 def test_files_that_wait_are_one_batch(spark, tmp_path, monkeypatch, job):
     drops = Drops(spark, tmp_path / "play_lines.parquet", PLAYS)
     drops.arrive(4)

@@ -27,7 +27,7 @@ def plays_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream landing plays lines into the raw table with provenance; returns the raw
     table read back through the sink's commit log."""
     run = workspace.run_folder(spark, "plays_stream_ingest")
-    lines = splays.read_lines_stream(spark, _source(tables_dir, "play_lines"), files_per_batch=1)
+    lines = splays.read_lines_stream(spark, _source(tables_dir, "play_lines"))
     splays.ingest_raw(lines, LANDING_ROOT, f"{run}/raw_plays", f"{run}/_checkpoint")
     return splays.read_ingested(spark, f"{run}/raw_plays")
 
@@ -35,7 +35,7 @@ def plays_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def users_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream users extracts into the raw users table with provenance; returns the table."""
     t = users.UserTables(spark, workspace.run_folder(spark, "users_stream_ingest"))
-    lines = splays.read_lines_stream(spark, _source(tables_dir, "user_lines"), files_per_batch=1)
+    lines = splays.read_lines_stream(spark, _source(tables_dir, "user_lines"))
     splays.ingest_raw(lines, LANDING_ROOT, t.raw_root, f"{t.raw_root}_checkpoint", users.raw_rows)
     return t.read_raw()
 
@@ -66,7 +66,7 @@ def users_stream_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = users.UserTables(spark, run)
     base = user_dimension(spark, tables_dir)
     users.seed_dimension(t, base)
-    lines = splays.read_lines_stream(spark, _source(tables_dir, "user_lines"), files_per_batch=1)
+    lines = splays.read_lines_stream(spark, _source(tables_dir, "user_lines"))
     susers.maintain_history(lines, LANDING_ROOT, t, base, f"{run}/_checkpoint")
     return t.store.read()
 
