@@ -106,6 +106,21 @@ def test_clean_plays_and_counts_follow_every_file(spark, tmp_path, drops):
     assert [tuple(r)[1:] for r in play_streams.daily_counts(spark, t).collect()] == [(3, 19)]
 
 
+def test_clean_stream_reads_each_arriving_line_once(spark, tmp_path, drops):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    drops.arrive(4)
+    t = play_streams.CleanStreamTables(f"{tmp_path}/t")
+    play_streams.maintain_clean(drops.stream().withColumn("line", counted("line")), "in", t, f"{tmp_path}/saved")
+    assert read.value == drops.all_lines().count() == 6
+    assert _rows(plays.read_clean(spark, t.clean_root)) == _rows(plays.clean_plays(drops.all_lines()))
+
+
 def test_declared_merge_inserts_each_row_once(spark, tmp_path, drops):
     name = declared.declare_raw_plays(spark, "raw", f"restart_{abs(hash(str(tmp_path)))}", f"{tmp_path}/t")
     for saved in ("saved", "lost"):  # without its progress, the stream reads all files again

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -90,10 +90,12 @@ def maintain_clean(lines: DataFrame, landing_root: str, t: CleanStreamTables, ch
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        days = sorted(r[0] for r in batch.select(DAY).distinct().collect())
+        seen = Observation("days_arrived")  # during the write, so that the lines are read once
+        arrived = batch.observe(seen, F.collect_set(DAY).alias("days"))
+        write_batch_days(plays.raw_rows(arrived, landing_root), t.raw_root, batch_id)
+        days = sorted(seen.get.get("days") or [])
         if not days:
             return
-        write_batch_days(plays.raw_rows(batch, landing_root), t.raw_root, batch_id)
         stored = tables.read_table(spark, t.raw_root, plays.RAW_STORED_SCHEMA).where(F.col(DAY).isin(days))
         typed = plays.type_plays(stored)
         tables.replace_days(plays.clean_from_typed(typed), t.clean_root, days)
